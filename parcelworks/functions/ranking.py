@@ -49,6 +49,10 @@ def with_group_rank(
     """
     running_sums = running_sums or {}
     keyed = df.withColumn("_p", primary.cast("double"))
+    drop_key = False
+    if not group_cols:
+        # A whole-table order: one constant group, still cut into buckets.
+        keyed, group_cols, drop_key = keyed.withColumn("_g0", F.lit(0)), ["_g0"], True
     stats = keyed.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias(count_col), F.min("_p").alias("_lo"), F.max("_p").alias("_hi"))
     stats = stats.withColumn(
@@ -76,7 +80,8 @@ def with_group_rank(
     wrun = wr.rowsBetween(Window.unboundedPreceding, 0)
     for name, c in running_sums.items():
         out = out.withColumn(name, F.sum(c).over(wrun) + F.col(f"_bo_{name}"))
-    return out.drop("_p", "_lo", "_hi", "_nb", "_b", "_off", *[f"_bo_{n}" for n in running_sums])
+    out = out.drop("_p", "_lo", "_hi", "_nb", "_b", "_off", *[f"_bo_{n}" for n in running_sums])
+    return out.drop("_g0") if drop_key else out
 
 
 def group_quantiles(
@@ -96,6 +101,8 @@ def group_quantiles(
     """
     v = F.col(value) if isinstance(value, str) else value
     base = df.select(*group_cols, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    if not group_cols:
+        base, group_cols = base.withColumn("_g0", F.lit(0)), ["_g0"]
     ranked = with_group_rank(base, group_cols, [F.col("_v")], F.col("_v"),
                              rank_col="_r", count_col="_gn", **bucket_opts)
     pos = {name: (F.col("_gn") - 1) * F.lit(float(p)) for name, p in probs.items()}
@@ -117,7 +124,8 @@ def group_quantiles(
         cols.append((lo + (hi - lo) * frac).alias(name))
     if count_col:
         cols.append(F.col("_gn").alias(count_col))
-    return res.select(*cols)
+    out = res.select(*cols)
+    return out.drop("_g0") if "_g0" in group_cols else out
 
 
 def tile_of(rank: Column, n: Column, k: int) -> Column:

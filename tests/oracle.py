@@ -3,6 +3,7 @@ Parquet tables."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -41,7 +42,9 @@ def _norm(v, digits: int):
         except (ValueError, AttributeError):
             pass
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime) and v.time() == dt.time() and v.tzinfo is None:
+        return v.date()
     return v
 
 
