@@ -22,8 +22,14 @@ from parcelworks.operators.extract import cards_of_year, extract_sales, first_ca
 from parcelworks.plans.common_sql import CARDS_2025, EXTRACTED_SALES, FIRST_CARD_2025
 from parcelworks.sources.tables import Tables
 
-VALID = F.col("sv_is_outlier") == F.lit(False)
-OUTLIER = F.col("sv_is_outlier") == F.lit(True)
+
+
+def _valid() -> F.Column:
+    return F.col("sv_is_outlier") == F.lit(False)
+
+
+def _outlier() -> F.Column:
+    return F.col("sv_is_outlier") == F.lit(True)
 
 
 def _sale_geography(t: Tables, settings: ValuationSettings, columns: list[str]) -> DataFrame:
@@ -50,7 +56,7 @@ def latest_sale(spark: SparkSession, tables_dir: str, settings: ValuationSetting
     that last date is kept."""
     s = (extract_sales(Tables(spark, tables_dir).sale_records, settings,
                        ["year", "sale_date", "sale_price", "sv_is_outlier"])
-         .where(VALID & (F.col("year") == settings.data_year_str))
+         .where(_valid() & (F.col("year") == settings.data_year_str))
          .select("meta_pin", "doc_no", "sale_date", "sale_price"))
     last = s.groupBy("meta_pin").agg(F.max("sale_date").alias("sale_date"))
     return s.join(last, ["meta_pin", "sale_date"], "left_semi").select(
@@ -116,7 +122,7 @@ def sold_labels(t: Tables, years: tuple[str, ...], settings: ValuationSettings =
                  .groupBy("meta_pin", "meta_year").agg(F.count(F.lit(1)).alias("_nc")))
     s = extract_sales(t.sale_records, settings, ["sale_date", "sv_is_outlier"])
     last = s.groupBy("meta_pin").agg(F.max("sale_date").alias("_last"))
-    sold_years = (s.join(last, "meta_pin").where((F.col("sale_date") == F.col("_last")) & VALID)
+    sold_years = (s.join(last, "meta_pin").where((F.col("sale_date") == F.col("_last")) & _valid())
                   .select("meta_pin", F.year("sale_date").cast("string").alias("meta_year"))
                   .distinct().join(all_cards.where(F.col("_nc") == 1), ["meta_pin", "meta_year"])
                   .select("meta_pin", "meta_year", F.lit(True).alias("_sold")))
@@ -159,7 +165,7 @@ def dataset_summary(spark: SparkSession, tables_dir: str, first_year: int = 2017
     agg = s.groupBy(*g).agg(
         F.min("sale_date").alias("min_date"), F.max("sale_date").alias("max_date"),
         F.count(F.lit(1)).alias("num_sale"),
-        F.count_if(OUTLIER).alias("num_outlier"))
+        F.count_if(_outlier()).alias("num_outlier"))
     total = F.sum("num_sale").over(Window.partitionBy())
     med = group_quantiles(s, g, "sale_price", {"median_price": 0.5})
     out = join_null_safe(agg, med, g, "left")
@@ -191,7 +197,7 @@ def sale_volume(spark: SparkSession, tables_dir: str, settings: ValuationSetting
     """Valid and outlier sale counts by township and year, with the outlier share."""
     s = _status_sales(Tables(spark, tables_dir), settings, [])
     agg = s.groupBy("meta_township_code", F.year("sale_date").alias("sale_year")).agg(
-        F.count_if(VALID).alias("num_valid"), F.count_if(OUTLIER).alias("num_outlier"))
+        F.count_if(_valid()).alias("num_valid"), F.count_if(_outlier()).alias("num_outlier"))
     return agg.withColumn("pct_outlier", F.col("num_outlier") / (F.col("num_valid") + F.col("num_outlier")))
 
 
@@ -227,7 +233,7 @@ def price_band_mix(spark: SparkSession, tables_dir: str, first_date: str = "2022
                    settings: ValuationSettings = DEFAULT) -> DataFrame:
     """Valid sales of the last four years by township, quarter and right-closed price band."""
     s = _status_sales(Tables(spark, tables_dir), settings, [])
-    s = s.where(VALID & (F.col("sale_date") >= F.lit(first_date).cast("date"))
+    s = s.where(_valid() & (F.col("sale_date") >= F.lit(first_date).cast("date"))
                 & (F.col("sale_date") <= F.lit(f"{settings.data_year}-12-31").cast("date"))
                 & (F.col("sale_price") > 1))
     q = F.concat(F.year("sale_date").cast("string"), F.lit("Q"), F.quarter("sale_date").cast("string"))
@@ -249,7 +255,7 @@ GROUP BY ALL
 
 def price_index(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT) -> DataFrame:
     """Quarterly median valid price per township relative to its first quarter."""
-    s = _status_sales(Tables(spark, tables_dir), settings, []).where(VALID & F.col("sale_price").isNotNull())
+    s = _status_sales(Tables(spark, tables_dir), settings, []).where(_valid() & F.col("sale_price").isNotNull())
     s = s.withColumn("quarter_start", F.trunc("sale_date", "quarter"))
     g = ["meta_township_code", "quarter_start"]
     med = group_quantiles(s, g, "sale_price", {"median_price": 0.5})
@@ -273,7 +279,7 @@ def outlier_rates(spark: SparkSession, tables_dir: str, settings: ValuationSetti
     """Outlier counts by simplified reason and sale year, with each reason's
     share of the year's outliers."""
     s = (extract_sales(Tables(spark, tables_dir).sale_records, settings,
-                       ["sale_date", "sv_is_outlier", "sv_outlier_reason"]).where(OUTLIER))
+                       ["sale_date", "sv_is_outlier", "sv_outlier_reason"]).where(_outlier()))
     agg = s.groupBy(F.year("sale_date").alias("sale_year"),
                     simplify_outlier_reason(F.col("sv_outlier_reason")).alias("reason")).agg(
         F.count(F.lit(1)).alias("num_outlier"))
@@ -334,8 +340,8 @@ def outliers_by_decile(spark: SparkSession, tables_dir: str, settings: Valuation
                         primary=F.col("sale_price"))
     r = r.withColumn("decile", tile_of(F.col("_rank"), F.col("_n"), 10))
     return r.groupBy("decile").agg(
-        F.count(F.lit(1)).alias("num_sale"), F.count_if(OUTLIER).alias("num_outlier"),
-        (F.count_if(OUTLIER) / F.count(F.lit(1))).alias("pct_outlier"),
+        F.count(F.lit(1)).alias("num_sale"), F.count_if(_outlier()).alias("num_outlier"),
+        (F.count_if(_outlier()) / F.count(F.lit(1))).alias("pct_outlier"),
         F.min("sale_price").alias("min_price"), F.max("sale_price").alias("max_price"))
 
 
