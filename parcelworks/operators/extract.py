@@ -79,7 +79,7 @@ def single_card_parcels(cards_year: DataFrame) -> DataFrame:
 
 
 def scored_sales(sales: DataFrame, cards: DataFrame, settings: ValuationSettings = DEFAULT,
-                 card_columns: list[str] | None = None) -> DataFrame:
+                 card_columns: list[str] | None = None, require_estimate: bool = True) -> DataFrame:
     """Valid sales of the data year with a prior-value estimate.
 
     Extracted, non-outlier sales of the data year with a positive price, on
@@ -102,4 +102,4 @@ def scored_sales(sales: DataFrame, cards: DataFrame, settings: ValuationSettings
          .select("doc_no", "meta_pin", "sale_date", "sale_price"))
     out = s.join(one, "meta_pin", "inner")
     out = out.withColumn("p", F.col("sale_price")).withColumn("e", F.col("meta_certified_tot") * 10)
-    return out.where(F.col("e").isNotNull() & F.col("p").isNotNull())
+    return out.where(F.col("e").isNotNull() & F.col("p").isNotNull()) if require_estimate else out
