@@ -108,7 +108,9 @@ def ingest_assessment_universe(spark: SparkSession, tables_dir: str, out_path: s
     return spark.read.parquet(path).select(*UNIVERSE_COLUMNS)
 
 
-INGEST_TRAINING_SALES_SQL = "WITH " + EXTRACTED_SALES + """,
+# Reference SQL (DuckDB): ``tr`` holds the modelling sales with the columns
+# the reports use.
+TRAINING_SALES_CTES = "WITH " + EXTRACTED_SALES + """,
 s AS (SELECT doc_no, meta_pin, year, sale_date, sale_price, coalesce(sv_is_outlier, false) AS sv_is_outlier,
              sv_outlier_reason, CASE WHEN has_review THEN sv_review_json END AS sv_review_json
       FROM extracted WHERE CAST(year AS INTEGER) BETWEEN 2013 AND 2025),
@@ -119,21 +121,24 @@ cnt AS (SELECT s.doc_no, s.meta_pin,
         FROM s),
 cards AS (SELECT DISTINCT ON (meta_pin, meta_year, meta_card_num) * FROM parcel_cards),
 j AS (SELECT s.*, cnt.n, c.meta_card_num, c.meta_year, c.char_bldg_sf, c.char_land_sf, c.char_beds, c.char_rooms,
-             c.char_fbath, c.char_hbath, c.meta_nbhd_code, c.meta_class
+             c.char_fbath, c.char_hbath, c.char_yrblt, c.meta_nbhd_code, c.meta_class, c.meta_township_code
       FROM s JOIN cnt USING (doc_no, meta_pin) JOIN cards c ON c.meta_pin = s.meta_pin AND c.meta_year = s.year
       WHERE year(s.sale_date) BETWEEN 2017 AND 2025
         AND c.char_bldg_sf BETWEEN 0 AND 60000 AND c.char_beds BETWEEN 0 AND 40 AND c.char_rooms BETWEEN 0 AND 50
-        AND c.char_fbath BETWEEN 0 AND 15 AND c.char_hbath BETWEEN 0 AND 10)
-SELECT doc_no AS meta_sale_document_num, meta_pin, meta_card_num, meta_year, sale_date AS meta_sale_date,
+        AND c.char_fbath BETWEEN 0 AND 15 AND c.char_hbath BETWEEN 0 AND 10),
+tr AS (SELECT doc_no AS meta_sale_document_num, meta_pin, meta_card_num, meta_year, sale_date AS meta_sale_date,
        sale_price AS meta_sale_price, sv_is_outlier, sv_outlier_reason, sv_review_json,
        n AS meta_sale_count_past_n_years,
        CASE WHEN char_bldg_sf >= 300 THEN char_bldg_sf END AS char_bldg_sf,
        CASE WHEN char_land_sf >= 300 THEN char_land_sf END AS char_land_sf,
        nullif(char_beds, 0) AS char_beds, nullif(char_rooms, 0) AS char_rooms, nullif(char_fbath, 0) AS char_fbath,
-       meta_nbhd_code, meta_class, CAST(date_diff('day', DATE '2017-01-01', sale_date) + 1 AS INTEGER) AS time_sale_day
-FROM j
+       meta_nbhd_code, meta_class, CAST(date_diff('day', DATE '2017-01-01', sale_date) + 1 AS INTEGER) AS time_sale_day,
+       char_yrblt, char_hbath, meta_township_code
+FROM j)
 """
 
+INGEST_TRAINING_SALES_SQL = TRAINING_SALES_CTES + "SELECT " + ", ".join(TRAINING_COLUMNS) + " FROM tr"
+
 INGEST_ASSESSMENT_UNIVERSE_SQL = "WITH " + EXTRACTED_SALES + """,
 c AS (SELECT DISTINCT ON (meta_pin, meta_card_num) * FROM parcel_cards WHERE meta_year = '2025'),
 n AS (SELECT meta_pin, count(DISTINCT sale_date) AS k FROM extracted
