@@ -121,7 +121,8 @@ cnt AS (SELECT s.doc_no, s.meta_pin,
         FROM s),
 cards AS (SELECT DISTINCT ON (meta_pin, meta_year, meta_card_num) * FROM parcel_cards),
 j AS (SELECT s.*, cnt.n, c.meta_card_num, c.meta_year, c.char_bldg_sf, c.char_land_sf, c.char_beds, c.char_rooms,
-             c.char_fbath, c.char_hbath, c.char_yrblt, c.meta_nbhd_code, c.meta_class, c.meta_township_code
+             c.char_fbath, c.char_hbath, c.char_yrblt, c.meta_nbhd_code, c.meta_class, c.meta_township_code,
+             c.char_ext_wall, c.char_air
       FROM s JOIN cnt USING (doc_no, meta_pin) JOIN cards c ON c.meta_pin = s.meta_pin AND c.meta_year = s.year
       WHERE year(s.sale_date) BETWEEN 2017 AND 2025
         AND c.char_bldg_sf BETWEEN 0 AND 60000 AND c.char_beds BETWEEN 0 AND 40 AND c.char_rooms BETWEEN 0 AND 50
@@ -133,7 +134,7 @@ tr AS (SELECT doc_no AS meta_sale_document_num, meta_pin, meta_card_num, meta_ye
        CASE WHEN char_land_sf >= 300 THEN char_land_sf END AS char_land_sf,
        nullif(char_beds, 0) AS char_beds, nullif(char_rooms, 0) AS char_rooms, nullif(char_fbath, 0) AS char_fbath,
        meta_nbhd_code, meta_class, CAST(date_diff('day', DATE '2017-01-01', sale_date) + 1 AS INTEGER) AS time_sale_day,
-       char_yrblt, char_hbath, meta_township_code
+       char_yrblt, char_hbath, meta_township_code, char_ext_wall, char_air
 FROM j)
 """
 

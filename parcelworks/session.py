@@ -69,3 +69,12 @@ def output_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         path = os.path.join(path, uuid.uuid4().hex)
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame
+    reading it, cutting the lineage: later branches reuse the stored rows
+    instead of recomputing the plan, and a lost executor recomputes nothing
+    upstream of this point."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
