@@ -7,15 +7,17 @@ not outliers (multi-card sales have several rows with one price).
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.config import DEFAULT, ValuationSettings
+from parcelworks.operators import models as M
 from parcelworks.operators import preprocessing as P
 from parcelworks.operators import sampling as S
 from parcelworks.operators.extract import cards_of_year
 from parcelworks.plans.ingest import TRAINING_SALES_CTES, training_sales
-from parcelworks.session import materialize
+from parcelworks.session import materialize, output_path
 from parcelworks.sources.tables import Tables
 
 SEED = "2026"
@@ -196,3 +198,69 @@ SELECT meta_pin, meta_card_num,
             ELSE char_land_sf END AS char_land_sf
 FROM c25, q
 """
+
+
+# -- Boosted-tree valuation model ------------------------------------------------
+
+MODEL_KEYS = ["meta_sale_document_num", "meta_pin", "meta_sale_date", "meta_sale_price"]
+MIN_MODEL_PRICE = 10_000.0
+
+
+def _model_input(rows: DataFrame) -> DataFrame:
+    """Model frame with the newest tenth of the rows flagged for early stopping."""
+    frame = M.model_frame(rows, MODEL_KEYS)
+    flagged = S.time_split(frame, "meta_sale_date", 0.9, role_col="_vrole")
+    return flagged.withColumn("is_validation", F.col("_vrole") == "test").drop("_vrole")
+
+
+def valuation_model_path(spark: SparkSession, tables_dir: str, which: str) -> str:
+    return output_path(spark, "models", tables_dir.strip("/").replace("/", "_"), which)
+
+
+def fit_or_load(spark: SparkSession, tables_dir: str, which: str, rows: DataFrame,
+                params: M.BoostingParams = M.BoostingParams(), early_stopping: bool = True) -> PipelineModel:
+    """Fit the tree pipeline on ``rows`` and save it, or load the one saved
+    earlier in this work folder for the same input."""
+    path = valuation_model_path(spark, tables_dir, which)
+    try:
+        return PipelineModel.load(path)
+    except Exception:
+        if early_stopping:
+            model = M.fit_boosted(materialize(_model_input(rows)), params)
+        else:
+            model = M.fit_boosted(materialize(M.model_frame(rows, MODEL_KEYS)), params, validation_col=None)
+        model.write().overwrite().save(path)
+        return PipelineModel.load(path)
+
+
+def priced_rows(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT) -> DataFrame:
+    rows = modelling_rows(spark, tables_dir, settings).where(F.col("meta_sale_price") >= MIN_MODEL_PRICE)
+    return materialize(S.time_split(rows, "meta_sale_date", 0.9))
+
+
+def test_model(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT) -> PipelineModel:
+    """The tree pipeline fitted on the training split (for out-of-time testing)."""
+    rows = priced_rows(spark, tables_dir, settings)
+    return fit_or_load(spark, tables_dir, "test", rows.where(F.col("role") == "train"))
+
+
+def valuation_model(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT) -> PipelineModel:
+    """The tree pipeline refitted on all training sales, used for valuation,
+    with the tree count early stopping chose for the test fit."""
+    trees = M.gbt_stage(test_model(spark, tables_dir, settings)).getNumTrees
+    params = M.BoostingParams(max_iter=trees)
+    return fit_or_load(spark, tables_dir, "final", priced_rows(spark, tables_dir, settings), params,
+                       early_stopping=False)
+
+
+def train_valuation_model(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT) -> DataFrame:
+    """Fit seeded boosted trees on the training split, save the fitted
+    pipeline (with its category encoding), refit on all training sales for
+    valuation, and score the out-of-time test sales in dollars."""
+    rows = priced_rows(spark, tables_dir, settings)
+    model = test_model(spark, tables_dir, settings)
+    valuation_model(spark, tables_dir, settings)
+    test = M.model_frame(rows.where(F.col("role") == "test"), MODEL_KEYS)
+    scored = model.transform(test)
+    return scored.select("meta_sale_document_num", "meta_pin", "meta_sale_price",
+                         F.exp("prediction").alias("pred_card_initial_fmv"))
