@@ -26,7 +26,8 @@ NUMERIC_PREDICTORS = [
 CATEGORICAL_PREDICTORS = [
     "meta_class", "meta_township_code", "char_apts", "char_air", "char_attic_fnsh", "char_bsmt", "char_bsmt_fin",
     "char_ext_wall", "char_gar1_size", "char_heat", "char_porch", "char_type_resd", "loc_ward_num"]
-ENCODED_PREDICTORS = ["meta_nbhd_code", "loc_census_tract_geoid", "loc_school_elementary_district_geoid"]
+ENCODED_PREDICTORS = [
+    "meta_nbhd_code", "loc_census_tract_geoid", "loc_school_elementary_district_geoid", "loc_tax_municipality_name"]
 LABEL = "log_sale_price"
 MISSING_LEVEL = "__missing__"
 # Trees cannot take nulls: a missing number becomes a value below any real one.
@@ -43,8 +44,13 @@ def model_frame(df: DataFrame, keys: list[str], label: str | None = "meta_sale_p
     categories as strings with a missing level, and the log-price label."""
     cols = [F.col(k) for k in keys]
     cols += [F.coalesce(F.col(c).cast("double"), F.lit(MISSING_NUMBER)).alias(c) for c in NUMERIC_PREDICTORS]
-    cols += [F.coalesce(F.col(c).cast("string"), F.lit(MISSING_LEVEL)).alias(c)
-             for c in CATEGORICAL_PREDICTORS + ENCODED_PREDICTORS]
+    types = dict(df.dtypes)
+    for c in CATEGORICAL_PREDICTORS + ENCODED_PREDICTORS:
+        v = F.col(c)
+        if types.get(c, "").startswith("array"):
+            # A list of names is one level: its sorted members joined; empty means missing.
+            v = F.when(F.size(v) > 0, F.array_join(F.array_sort(v), ", "))
+        cols.append(F.coalesce(F.nullif(v.cast("string"), F.lit("")), F.lit(MISSING_LEVEL)).alias(c))
     if label:
         cols.append(F.log(F.col(label)).alias(LABEL))
     return df.select(*cols)
@@ -55,7 +61,7 @@ class BoostingParams:
     """Boosted-tree settings (Spark ML names)."""
 
     max_iter: int = 100
-    step_size: float = 0.1
+    step_size: float = 0.2
     max_depth: int = 5
     max_bins: int = 64
     min_instances_per_node: int = 8
@@ -63,6 +69,9 @@ class BoostingParams:
     subsampling_rate: float = 0.8
     feature_subset_strategy: str = "all"
     patience: int = 50
+    # Rows of prior weight pulling a rare level's mean towards the overall mean,
+    # so a level seen once or twice does not hand its own price to the trees.
+    encoding_smoothing: float = 5.0
     seed: int = 2026
 
 
@@ -78,7 +87,7 @@ def boosting_pipeline(params: BoostingParams = BoostingParams(), label_col: str
         StringIndexer(inputCols=CATEGORICAL_PREDICTORS + ENCODED_PREDICTORS, outputCols=idx_cat + idx_enc,
                       handleInvalid="keep", stringOrderType="alphabetAsc"),
         TargetEncoder(inputCols=idx_enc, outputCols=te_out, labelCol=label_col, targetType="continuous",
-                      handleInvalid="keep"),
+                      handleInvalid="keep", smoothing=params.encoding_smoothing),
         SQLTransformer(statement=f"SELECT *, {plain} FROM __THIS__"),
         VectorAssembler(inputCols=NUMERIC_PREDICTORS + idx_cat + te_num, outputCol="features"),
     ]
@@ -103,29 +112,6 @@ def best_iterations(errors: list[float], patience: int) -> int:
     return best_i + 1
 
 
-def fit_boosted(frame: DataFrame, params: BoostingParams = BoostingParams(),
-                validation_col: str | None = "is_validation") -> PipelineModel:
-    """Fit the tree pipeline on the rows of ``frame`` (from ``model_frame``).
-
-    With ``validation_col``, those rows are held out: the model's error on
-    them after each tree picks the tree count (early stopping with
-    ``params.patience``), and the pipeline is refitted with that many trees;
-    the same seed grows the same leading trees.
-    """
-    if not validation_col:
-        return boosting_pipeline(params).fit(frame)
-    train = frame.where(~F.col(validation_col))
-    valid = frame.where(F.col(validation_col))
-    model = boosting_pipeline(params).fit(train)
-    feats = PipelineModel(stages=model.stages[:-1]).transform(valid)
-    errors = list(model.stages[-1].evaluateEachIteration(feats, "squared"))
-    n = best_iterations(errors, params.patience)
-    if n >= params.max_iter:
-        return model
-    shorter = BoostingParams(**{**params.__dict__, "max_iter": n})
-    return boosting_pipeline(shorter).fit(train)
-
-
 def gbt_stage(model: PipelineModel):
     return model.stages[-1]
 

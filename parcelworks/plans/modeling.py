@@ -7,7 +7,13 @@ not outliers (multi-card sales have several rows with one price).
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+import numpy as np
+import pyarrow.fs as pafs
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +21,7 @@ from parcelworks.config import DEFAULT, ValuationSettings
 from parcelworks.operators import models as M
 from parcelworks.operators import preprocessing as P
 from parcelworks.operators import sampling as S
+from parcelworks.operators import trees as TR
 from parcelworks.operators.extract import cards_of_year
 from parcelworks.plans.ingest import TRAINING_SALES_CTES, training_sales
 from parcelworks.session import materialize, output_path
@@ -206,61 +213,135 @@ MODEL_KEYS = ["meta_sale_document_num", "meta_pin", "meta_sale_date", "meta_sale
 MIN_MODEL_PRICE = 10_000.0
 
 
-def _model_input(rows: DataFrame) -> DataFrame:
-    """Model frame with the newest tenth of the rows flagged for early stopping."""
+def _model_input(rows: DataFrame, share: float = 0.1, seed: str = SEED) -> DataFrame:
+    """Model frame with a seeded random tenth of the rows flagged for early
+    stopping. The held-out rows are spread over the whole sale period, so the
+    trees still see the newest sales of the training split."""
     frame = M.model_frame(rows, MODEL_KEYS)
-    flagged = S.time_split(frame, "meta_sale_date", 0.9, role_col="_vrole")
-    return flagged.withColumn("is_validation", F.col("_vrole") == "test").drop("_vrole")
-
-
-def valuation_model_path(spark: SparkSession, tables_dir: str, which: str) -> str:
-    return output_path(spark, "models", tables_dir.strip("/").replace("/", "_"), which)
-
-
-def fit_or_load(spark: SparkSession, tables_dir: str, which: str, rows: DataFrame,
-                params: M.BoostingParams = M.BoostingParams(), early_stopping: bool = True) -> PipelineModel:
-    """Fit the tree pipeline on ``rows`` and save it, or load the one saved
-    earlier in this work folder for the same input."""
-    path = valuation_model_path(spark, tables_dir, which)
+    u = S.hash_prefix(S.seeded_hash(seed, S.SALE_ROW_KEY)) / F.lit(float(16 ** 12))
+    return frame.withColumn("is_validation", u < F.lit(share))
+
+
+def input_fingerprint(tables_dir: str, tables: tuple[str, ...] = ("sale_records", "parcel_cards")) -> str:
+    """A short digest of the input files' names, sizes and modification
+    times: a saved model is reused only while its inputs are unchanged."""
+    parts = []
+    for name in tables:
+        path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+        fs, root = pafs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
+        info = fs.get_file_info(root)
+        infos = ([info] if info.type == pafs.FileType.File
+                 else fs.get_file_info(pafs.FileSelector(root, recursive=True)))
+        parts += sorted(f"{i.path}:{i.size}:{i.mtime_ns}" for i in infos if i.type == pafs.FileType.File)
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
+
+
+def valuation_model_path(spark: SparkSession, tables_dir: str, which: str,
+                         settings: ValuationSettings = DEFAULT,
+                         params: M.BoostingParams = M.BoostingParams()) -> str:
+    """Where the fitted pipeline for these inputs and settings is saved in
+    the shared work folder."""
+    key = hashlib.sha256(f"{input_fingerprint(tables_dir)}|{settings}|{params}".encode()).hexdigest()[:16]
+    return output_path(spark, "models", key, which)
+
+
+# Pipelines fitted or loaded in this process, by saved path.
+_FITTED: dict[str, PipelineModel] = {}
+# Stage tables written by this process, by name.
+_WRITTEN: dict[str, str] = {}
+
+
+def _fit_or_load(path: str, fit) -> PipelineModel:
+    if path in _FITTED:
+        return _FITTED[path]
     try:
-        return PipelineModel.load(path)
+        model = PipelineModel.load(path)
     except Exception:
-        if early_stopping:
-            model = M.fit_boosted(materialize(_model_input(rows)), params)
-        else:
-            model = M.fit_boosted(materialize(M.model_frame(rows, MODEL_KEYS)), params, validation_col=None)
-        model.write().overwrite().save(path)
-        return PipelineModel.load(path)
+        fit().write().overwrite().save(path)
+        model = PipelineModel.load(path)
+    _FITTED[path] = model
+    return model
 
 
-def priced_rows(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT) -> DataFrame:
-    rows = modelling_rows(spark, tables_dir, settings).where(F.col("meta_sale_price") >= MIN_MODEL_PRICE)
-    return materialize(S.time_split(rows, "meta_sale_date", 0.9))
+def stage_table(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
+    """A stage output written once per application to the shared work
+    folder and read back by every later job that needs it."""
+    app = spark.sparkContext.applicationId
+    path = output_path(spark, "stages", app, tables_dir.strip("/").replace("/", "_"), name)
+    if path not in _WRITTEN:
+        build().write.mode("overwrite").parquet(path)
+        _WRITTEN[path] = path
+    return spark.read.parquet(path)
 
 
-def test_model(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT) -> PipelineModel:
-    """The tree pipeline fitted on the training split (for out-of-time testing)."""
-    rows = priced_rows(spark, tables_dir, settings)
-    return fit_or_load(spark, tables_dir, "test", rows.where(F.col("role") == "train"))
+def priced_rows(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT) -> DataFrame:
+    """Modelling rows priced at least ``MIN_MODEL_PRICE`` with their
+    out-of-time role, written once per application."""
+    def build() -> DataFrame:
+        rows = modelling_rows(spark, tables_dir, settings).where(F.col("meta_sale_price") >= MIN_MODEL_PRICE)
+        return S.time_split(rows, "meta_sale_date", 0.9)
+    return stage_table(spark, tables_dir, f"priced_rows_{settings.data_year}", build)
+
+
+def test_model(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT,
+               params: M.BoostingParams = M.BoostingParams()) -> tuple[PipelineModel, int]:
+    """The tree pipeline fitted on the training split with ``max_iter``
+    trees, and the tree count early stopping chooses on its newest tenth."""
+    path = valuation_model_path(spark, tables_dir, "test", settings, params)
+    rows = priced_rows(spark, tables_dir, settings).where(F.col("role") == "train")
+    model = _fit_or_load(path, lambda: M.boosting_pipeline(params).fit(
+        materialize(_model_input(rows)).where(~F.col("is_validation"))))
+    count_path = path + "_trees"
+    try:
+        trees = int(spark.read.parquet(count_path).first()["trees"])
+    except Exception:
+        valid = materialize(_model_input(rows)).where(F.col("is_validation"))
+        feats = PipelineModel(stages=model.stages[:-1]).transform(valid)
+        errors = list(M.gbt_stage(model).evaluateEachIteration(feats, "squared"))
+        trees = M.best_iterations(errors, params.patience)
+        spark.createDataFrame([(trees,)], "trees int").write.mode("overwrite").parquet(count_path)
+    return model, trees
 
 
-def valuation_model(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT) -> PipelineModel:
+def valuation_model(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT,
+                    params: M.BoostingParams = M.BoostingParams()) -> PipelineModel:
     """The tree pipeline refitted on all training sales, used for valuation,
-    with the tree count early stopping chose for the test fit."""
-    trees = M.gbt_stage(test_model(spark, tables_dir, settings)).getNumTrees
-    params = M.BoostingParams(max_iter=trees)
-    return fit_or_load(spark, tables_dir, "final", priced_rows(spark, tables_dir, settings), params,
-                       early_stopping=False)
-
-
-def train_valuation_model(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT) -> DataFrame:
-    """Fit seeded boosted trees on the training split, save the fitted
-    pipeline (with its category encoding), refit on all training sales for
-    valuation, and score the out-of-time test sales in dollars."""
+    with the tree count early stopping chose for the held-out fit."""
+    _, trees = test_model(spark, tables_dir, settings, params)
+    final = M.BoostingParams(**{**params.__dict__, "max_iter": trees})
+    path = valuation_model_path(spark, tables_dir, "final", settings, params)
     rows = priced_rows(spark, tables_dir, settings)
-    model = test_model(spark, tables_dir, settings)
-    valuation_model(spark, tables_dir, settings)
-    test = M.model_frame(rows.where(F.col("role") == "test"), MODEL_KEYS)
-    scored = model.transform(test)
-    return scored.select("meta_sale_document_num", "meta_pin", "meta_sale_price",
-                         F.exp("prediction").alias("pred_card_initial_fmv"))
+    return _fit_or_load(path, lambda: M.boosting_pipeline(final).fit(materialize(M.model_frame(rows, MODEL_KEYS))))
+
+
+def train_valuation_model(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT,
+                          params: M.BoostingParams = M.BoostingParams()) -> DataFrame:
+    """Fit seeded boosted trees on the oldest nine tenths of the modelling
+    sales (early stopping on the newest tenth of those), save the fitted
+    pipeline with its category encoding, refit on all training sales for
+    valuation, and score the out-of-time test sales in dollars.
+
+    The held-out fit grows ``max_iter`` trees once; test sales are scored
+    with its first ``n`` trees (``n`` from early stopping), summed from the
+    saved tree table, so no second fit of the same trees is needed."""
+    model, n = test_model(spark, tables_dir, settings, params)
+    path = valuation_model_path(spark, tables_dir, "test", settings, params)
+    ens = TR.truncate(TR.load_ensemble(spark, TR.ensemble_stage_path(path, model)), n)
+    shipped = spark.sparkContext.broadcast(ens)
+    valuation_model(spark, tables_dir, settings, params)
+    rows = priced_rows(spark, tables_dir, settings).where(F.col("role") == "test")
+    keys = ["meta_sale_document_num", "meta_pin", "meta_sale_price"]
+    feats = PipelineModel(stages=model.stages[:-1]).transform(M.model_frame(rows, MODEL_KEYS)).select(
+        *keys, vector_to_array("features").alias("x"))
+
+    def score(batches):
+        e = shipped.value
+        for b in batches:
+            if b.empty:
+                continue
+            out = b[keys].copy()
+            out["pred_card_initial_fmv"] = np.exp(TR.raw_output(e, np.stack(b["x"].to_numpy()).astype(float)))
+            yield out
+
+    return feats.mapInPandas(score, "meta_sale_document_num string, meta_pin string, meta_sale_price double, "
+                                    "pred_card_initial_fmv double")
