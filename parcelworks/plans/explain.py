@@ -271,11 +271,7 @@ def error_reduction_tree_weights(spark: SparkSession, tables_dir: str,
                 continue
             X = np.stack(b["x"].to_numpy()).astype(float)
             steps = e.value[TR.leaf_index(e, X)] * e.weights[None, :]
-            y = b[M.LABEL].to_numpy()[:, None]
-            err = np.abs(y - np.concatenate([np.full((len(b), 1), f0), np.cumsum(steps, axis=1)], axis=1))
-            d = np.maximum(err[:, :-1] - err[:, 1:], 0.0)
-            tot = d.sum(axis=1, keepdims=True)
-            w = np.divide(d, tot, out=np.zeros_like(d), where=tot > 0)
+            w = TR.error_reduction_weights(b[M.LABEL].to_numpy(), f0, steps)
             n, t = w.shape
             yield pd.DataFrame({
                 "meta_sale_document_num": np.repeat(b["meta_sale_document_num"].to_numpy(), t),

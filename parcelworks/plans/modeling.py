@@ -345,3 +345,37 @@ def train_valuation_model(spark: SparkSession, tables_dir: str, settings: Valuat
 
     return feats.mapInPandas(score, "meta_sale_document_num string, meta_pin string, meta_sale_price double, "
                                     "pred_card_initial_fmv double")
+
+
+# -- Linear baseline -----------------------------------------------------------
+
+LINEAR_TARGET_ENCODED = ["meta_nbhd_code", "meta_class"]
+
+
+def fit_linear_baseline(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT) -> DataFrame:
+    """Ordinary least squares of log price on preprocessed predictors, fitted
+    on the out-of-time training split and scored on its test rows.
+
+    Numeric predictors are winsorized at the training 1st/99th percentiles,
+    imputed with training medians and standardized; neighbourhood and class
+    are replaced by their training mean log price; the remaining categories
+    are one-hot encoded with a level for missing and unseen values."""
+    rows = split_rows(spark, tables_dir, settings=settings)
+    numeric = [c for c in M.NUMERIC_PREDICTORS]
+    cats = [c for c in M.CATEGORICAL_PREDICTORS if c not in LINEAR_TARGET_ENCODED]
+    base = rows.select("meta_sale_document_num", "meta_pin", "role", "meta_sale_price",
+                       *[F.col(c).cast("double").alias(c) for c in numeric],
+                       *[F.coalesce(F.nullif(F.trim(F.col(c).cast("string")), F.lit("")), F.lit(M.MISSING_LEVEL)).alias(c)
+                         for c in cats],
+                       *LINEAR_TARGET_ENCODED)
+    base = base.withColumn(M.LABEL, F.when(F.col("meta_sale_price") > 0, F.log("meta_sale_price")))
+    train = base.where(F.col("role") == "train")
+    prepared = P.winsorize(train, base, numeric)
+    prepared = P.impute_standardize(prepared.where(F.col("role") == "train"), prepared, numeric, [])
+    prepared = P.target_encode(train.where(F.col(M.LABEL).isNotNull()), prepared, LINEAR_TARGET_ENCODED, M.LABEL)
+    prepared = materialize(prepared.na.fill(0.0, [f"{c}_z" for c in numeric]))
+    pipeline = M.linear_pipeline([f"{c}_z" for c in numeric], cats, [f"{c}_te" for c in LINEAR_TARGET_ENCODED])
+    model = pipeline.fit(prepared.where((F.col("role") == "train") & F.col(M.LABEL).isNotNull()))
+    scored = model.transform(prepared.where(F.col("role") == "test"))
+    return scored.select("meta_sale_document_num", "meta_pin",
+                         F.exp("prediction").alias("pred_card_initial_fmv_lin"))
