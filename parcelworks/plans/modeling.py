@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow.fs as pafs
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -379,3 +381,95 @@ def fit_linear_baseline(spark: SparkSession, tables_dir: str, settings: Valuatio
     scored = model.transform(prepared.where(F.col("role") == "test"))
     return scored.select("meta_sale_document_num", "meta_pin",
                          F.exp("prediction").alias("pred_card_initial_fmv_lin"))
+
+
+# -- Hyper-parameter search ----------------------------------------------------
+
+TUNING_GRID = (
+    M.BoostingParams(max_iter=30, max_depth=4, step_size=0.2),
+    M.BoostingParams(max_iter=30, max_depth=6, step_size=0.2, min_instances_per_node=4),
+)
+
+
+def tune_hyperparameters(spark: SparkSession, tables_dir: str, v: int = 3,
+                         grid: tuple[M.BoostingParams, ...] = TUNING_GRID, parallelism: int = 3,
+                         settings: ValuationSettings = DEFAULT) -> DataFrame:
+    """Cross-validated search over boosted-tree settings on the training
+    split. Each trial is fitted once per fold (encoders included, so the
+    held-out fold never informs them); the held-out error after every tree
+    gives the fold's RMSE curve, and the trial's tree count is the one with
+    the lowest mean RMSE over folds. Fold fits run concurrently.
+
+    One row per trial: its settings, the best tree count, the mean RMSE
+    there, and whether it is the trial picked (lowest mean RMSE)."""
+    rows = S.vfold(priced_rows(spark, tables_dir, settings).where(F.col("role") == "train"), v, SEED)
+    frame = materialize(M.model_frame(rows, MODEL_KEYS + ["fold"]))
+
+    def fold_curve(args):
+        params, fold = args
+        model = M.boosting_pipeline(params).fit(frame.where(F.col("fold") != fold))
+        held = PipelineModel(stages=model.stages[:-1]).transform(frame.where(F.col("fold") == fold))
+        n = held.count()
+        sq = np.array(M.gbt_stage(model).evaluateEachIteration(held, "squared"))
+        return params, fold, sq, n
+
+    jobs = [(p, f) for p in grid for f in range(1, v + 1)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(fold_curve, jobs))
+    out = []
+    for i, params in enumerate(grid):
+        curves = [np.sqrt(sq) for p, _, sq, n in results if p is params and n > 0]
+        if not curves:
+            continue
+        mean = np.mean(np.stack(curves), axis=0)
+        best = int(np.argmin(mean))
+        out.append((i + 1, params.max_depth, float(params.step_size), params.min_instances_per_node,
+                    params.max_iter, best + 1, float(mean[best])))
+    schema = ("trial int, max_depth int, step_size double, min_instances_per_node int, max_trees int, "
+              "num_trees int, mean_rmse double")
+    df = spark.createDataFrame(out, schema)
+    best_rmse = min((r[-1] for r in out), default=None)
+    return df.withColumn("is_best", F.col("mean_rmse") == F.lit(best_rmse))
+
+
+# -- Equity-penalised boosting ---------------------------------------------------
+
+def fit_equity_model(spark: SparkSession, tables_dir: str, penalty: float = 10.0, rounds: int = 30,
+                     step_size: float = 0.2, max_depth: int = 5, settings: ValuationSettings = DEFAULT) -> DataFrame:
+    """Boosted regression trees on log price whose objective adds a penalty
+    on the covariance between residual and log price:
+
+        L(F) = mean((y - F)^2) / 2 + penalty * cov(F - y, y)^2 / 2
+
+    A positive covariance means high-priced homes are over-valued relative
+    to low-priced ones (regressivity shows as a negative one); penalising it
+    trades some accuracy for vertical equity. Each round fits a Spark ML
+    regression tree to the negative gradient
+    ``(y - F) - penalty * cov * (y - mean(y))`` and adds it with
+    ``step_size``; the covariance is a global aggregate recomputed per round.
+
+    Fitted on the training split and scored on the out-of-time test sales:
+    one row per test sale with the equity model's dollar prediction
+    (``penalty`` 0 gives plain least-squares boosting)."""
+
+    rows = priced_rows(spark, tables_dir, settings)
+    frame = M.model_frame(rows, MODEL_KEYS + ["role"])
+    prep_model = Pipeline(stages=M.boosting_pipeline().getStages()[:-1]).fit(frame.where(F.col("role") == "train"))
+    data = materialize(prep_model.transform(frame).select(*MODEL_KEYS, "role", "features", M.LABEL))
+    train = data.where(F.col("role") == "train")
+    ybar = train.agg(F.avg(M.LABEL)).first()[0]
+    cur = materialize(data.withColumn("F", F.lit(float(ybar))))
+    y = F.col(M.LABEL)
+    for r in range(rounds):
+        tr = cur.where(F.col("role") == "train")
+        cov = tr.agg(F.avg((F.col("F") - y) * (y - F.lit(ybar)))).first()[0] or 0.0
+        target = (y - F.col("F")) - F.lit(penalty * cov) * (y - F.lit(ybar))
+        tree = DecisionTreeRegressor(featuresCol="features", labelCol="_g", maxDepth=max_depth, maxBins=64,
+                                     minInstancesPerNode=8, seed=2026 + r).fit(tr.withColumn("_g", target))
+        cur = tree.transform(cur).withColumn("F", F.col("F") + F.lit(step_size) * F.col("prediction")) \
+            .drop("prediction")
+        if (r + 1) % 5 == 0:
+            cur = materialize(cur)
+    test = cur.where(F.col("role") == "test")
+    return test.select("meta_sale_document_num", "meta_pin", "meta_sale_price",
+                       F.exp("F").alias("pred_card_initial_fmv_equity"))
