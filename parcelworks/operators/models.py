@@ -60,7 +60,7 @@ def model_frame(df: DataFrame, keys: list[str], label: str | None = "meta_sale_p
 class BoostingParams:
     """Boosted-tree settings (Spark ML names)."""
 
-    max_iter: int = 100
+    max_iter: int = 64
     step_size: float = 0.2
     max_depth: int = 5
     max_bins: int = 64
