@@ -1,15 +1,18 @@
 """Incremental sale ingest with Structured Streaming.
 
 New sale files land in a folder in load order. The stream reads them with
-a declared schema and, per micro-batch, appends the deed-parcel rows not
-seen before to the target table. Each batch writes its own partition
-``batch=<id>`` with overwrite, and skips keys already written by earlier
-batches; together with the stream checkpoint this makes a stopped and
-restarted job end with every (doc_no, meta_pin) exactly once: a batch that
-is re-run after a failure rewrites the same partition with the same rows.
-
-No streaming state is kept, so re-delivered rows are dropped however late
-they arrive, and rows recorded long after their sale date are kept.
+a declared schema and drops deed-parcel rows seen before with streaming
+deduplication, whose state is saved with the stream checkpoint. Each
+micro-batch writes its new rows to its own partition ``batch=<id>`` with
+overwrite. A stopped and restarted job replays an unfinished batch with the
+same id, input and state, so it rewrites the same partition with the same
+rows: every (doc_no, meta_pin) ends up exactly once.
+
+The state keeps every key, so re-delivered rows are dropped however late they
+arrive, and rows recorded long after their sale date are kept. For large key
+counts run the session with the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``), which keeps state on
+local disk instead of executor memory.
 """
 
 from __future__ import annotations
@@ -24,22 +27,10 @@ SALE_KEY = ["doc_no", "meta_pin"]
 SALE_COLUMNS = ["doc_no", "meta_pin", "sale_date", "sale_price", "deed_type", "sv_is_outlier", "recorded_at"]
 
 
-def _existing(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(target)
-    except Exception:
-        return None
-
-
-def append_new_sales(batch: DataFrame, batch_id: int, target: str) -> None:
-    """Write the batch's unseen deed-parcel rows as partition ``batch_id``."""
-    spark = batch.sparkSession
-    rows = batch.select(*SALE_COLUMNS).dropDuplicates(SALE_KEY)
-    seen = _existing(spark, target)
-    if seen is not None:
-        earlier = seen.where(F.col("batch") < F.lit(batch_id)).select(*SALE_KEY)
-        rows = rows.join(earlier, SALE_KEY, "left_anti")
-    (rows.withColumn("batch", F.lit(batch_id).cast("long"))
+def write_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Write one micro-batch's new rows as partition ``batch_id``, replacing
+    whatever an interrupted earlier attempt of the same batch left."""
+    (batch.select(*SALE_COLUMNS).withColumn("batch", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(target))
 
@@ -51,8 +42,9 @@ def start_sale_stream(spark: SparkSession, landing: str, target: str, checkpoint
     is kept in ``checkpoint`` so a restart resumes where it stopped."""
     stream = (spark.readStream.schema(SALE_RECORDS)
               .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing))
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: append_new_sales(df, bid, target))
+              .parquet(landing)
+              .dropDuplicates(SALE_KEY))
+    writer = (stream.writeStream.foreachBatch(lambda df, bid: write_batch(df, bid, target))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 second")
