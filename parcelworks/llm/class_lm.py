@@ -253,11 +253,12 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     Adds ``n_tokens`` (words and the end), ``n_known`` (those that training
     texts have), ``base_score``, where tokens are independent with smoothed
-    frequencies, and ``score``. Other columns stay, the text goes.
+    frequencies, and ``score``. They replace columns of the same names; other
+    columns stay, the text goes.
     """
     context = docs.sparkSession.sparkContext
     shared = context.broadcast((model.lexicon, model.classes, model.steps, model.bases))
-    kept = [c for c in docs.columns if c != "text"]
+    kept = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "base_score", "score")]
     end_log = float(np.log10(model.texts + SMOOTHING))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -279,7 +280,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
             yield pd.concat([batch[kept].reset_index(drop=True), new], axis=1)
 
     model_texts = model.texts
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in kept)
     rows = store(docs.mapInPandas(scored, f"{fields}, _row long, n_tokens long, n_known long, _classes double, "
                                           "_words double, _rare array<binary>"), "lm-scores")
     rare = (rows.select("_row", F.explode("_rare").alias("word")).join(model.counts, "word", "left").groupBy("_row")

@@ -107,7 +107,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
               .orderBy(F.xxhash64("_id"), "_id").limit(training_rows))
     # At most training_rows ids and flags, so always small enough to broadcast.
     texts = store(docs.join(F.broadcast(chosen), docs[id_col] == F.col("_id"))
-                  .select(docs[text_col].alias("text"), "toxic"), "toxicity-training")
+                  .select(docs[text_col].alias("text"), chosen["toxic"]), "toxicity-training")
     classes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if len(classes) < 2:
         toxic, other = classes.get(True, 0) + 1, classes.get(False, 0) + 1
