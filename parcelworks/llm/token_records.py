@@ -122,7 +122,7 @@ class RecordWriter(DataSourceArrowWriter):
         system.create_dir(folder)
         partition, name = new_file(".records")
         offsets, at, total = [], 0, 0
-        with system.open_output_stream(f"{folder}/{name}") as out:
+        with system.open_output_stream(f"{folder}/{name}", compression=None) as out:
             for batch in iterator:
                 for start in range(0, len(batch), 1000):
                     rows = batch.slice(start, 1000)

@@ -174,7 +174,7 @@ class WarcWriter(DataSourceArrowWriter):
         system.create_dir(folder)
         partition, name = new_file(".warc.gz" if self.compress else ".warc")
         n = size = 0
-        with system.open_output_stream(f"{folder}/{name}") as out:
+        with system.open_output_stream(f"{folder}/{name}", compression=None) as out:
             for batch in iterator:
                 for start in range(0, len(batch), 100):
                     for row in batch.slice(start, 100).to_pylist():
