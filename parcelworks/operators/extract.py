@@ -78,6 +78,15 @@ def single_card_parcels(cards_year: DataFrame) -> DataFrame:
             .where(F.col("_nc") == 1).select("meta_pin"))
 
 
+def valid_sales(sales: DataFrame, settings: ValuationSettings = DEFAULT) -> DataFrame:
+    """Extracted, non-outlier sales of the data year with a positive price."""
+    return (extract_sales(sales, settings, ["year", "sale_date", "sale_price", "sv_is_outlier"])
+            .where((F.col("sv_is_outlier") == F.lit(False))
+                   & (F.col("year") == F.lit(settings.data_year_str))
+                   & (F.col("sale_price") > 0))
+            .select("doc_no", "meta_pin", "sale_date", "sale_price"))
+
+
 def scored_sales(sales: DataFrame, cards: DataFrame, settings: ValuationSettings = DEFAULT,
                  card_columns: list[str] | None = None, require_estimate: bool = True) -> DataFrame:
     """Valid sales of the data year with a prior-value estimate.
@@ -95,11 +104,6 @@ def scored_sales(sales: DataFrame, cards: DataFrame, settings: ValuationSettings
            .agg(F.count(F.lit(1)).alias("_nc"),
                 *[F.first(c).alias(c) for c in need])
            .where(F.col("_nc") == 1).drop("_nc"))
-    s = (extract_sales(sales, settings, ["year", "sale_date", "sale_price", "sv_is_outlier"])
-         .where((F.col("sv_is_outlier") == F.lit(False))
-                & (F.col("year") == F.lit(settings.data_year_str))
-                & (F.col("sale_price") > 0))
-         .select("doc_no", "meta_pin", "sale_date", "sale_price"))
-    out = s.join(one, "meta_pin", "inner")
+    out = valid_sales(sales, settings).join(one, "meta_pin", "inner")
     out = out.withColumn("p", F.col("sale_price")).withColumn("e", F.col("meta_certified_tot") * 10)
     return out.where(F.col("e").isNotNull() & F.col("p").isNotNull()) if require_estimate else out

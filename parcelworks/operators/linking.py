@@ -21,7 +21,7 @@ def expand_exemptions(hie: DataFrame, last_year: int) -> DataFrame:
     upload with the latest upload date among those with a value, ties to the
     larger id.
     """
-    end = F.least(F.coalesce(F.col("hie_end_year"), F.lit(last_year)), F.lit(last_year))
+    end = F.coalesce(F.col("hie_end_year"), F.lit(last_year))
     spans = hie.where(F.col("hie_start_year") <= end).withColumn(
         "year", F.explode(F.sequence(F.col("hie_start_year"), end)))
     order = F.struct("qu_upload_date", "hie_id")

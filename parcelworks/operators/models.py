@@ -4,7 +4,7 @@ pipeline, and the linear baseline.
 The tree pipeline indexes categories (a missing value is its own level,
 an unseen level gets a reserved index), target-encodes the high-cardinality
 location codes, assembles the predictors and fits seeded boosted trees with
-early stopping on a held-out tenth of the training rows (the newest tenth).
+early stopping on a held-out random tenth of the training rows.
 The whole fitted pipeline is saved, so scoring replays the same encoding.
 """
 
@@ -60,7 +60,8 @@ def model_frame(df: DataFrame, keys: list[str], label: str | None = "meta_sale_p
 class BoostingParams:
     """Boosted-tree settings (Spark ML names)."""
 
-    max_iter: int = 64
+    # Trees to grow at first; more are grown until early stopping has had its rounds.
+    max_iter: int = 128
     step_size: float = 0.2
     max_depth: int = 5
     max_bins: int = 64
@@ -117,14 +118,17 @@ def gbt_stage(model: PipelineModel):
 
 
 def linear_pipeline(numeric: list[str], onehot: list[str], encoded: list[str], label_col: str = LABEL) -> Pipeline:
-    """OLS on prepared predictors: one-hot categories (one level dropped,
-    so the design is not collinear) beside numeric columns already imputed,
-    winsorized, standardized and target-encoded."""
+    """Least squares on prepared predictors: one-hot categories without their
+    most frequent level, beside numeric columns already imputed, winsorized,
+    standardized and target-encoded.
+
+    Nested places (ward, tract, district) stay collinear, so a penalty too
+    small to change the squared error picks one of the equal minimizers."""
     idx = [f"{c}__idx" for c in onehot]
     oh = [f"{c}__oh" for c in onehot]
     return Pipeline(stages=[
-        StringIndexer(inputCols=onehot, outputCols=idx, handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=idx, outputCols=oh, dropLast=True, handleInvalid="keep"),
+        StringIndexer(inputCols=onehot, outputCols=idx, stringOrderType="frequencyAsc"),
+        OneHotEncoder(inputCols=idx, outputCols=oh, dropLast=True),
         VectorAssembler(inputCols=numeric + encoded + oh, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol=label_col, regParam=0.0, solver="normal"),
+        LinearRegression(featuresCol="features", labelCol=label_col, regParam=1e-8, solver="normal"),
     ])

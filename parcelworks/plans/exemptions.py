@@ -51,8 +51,8 @@ def audit_exemptions(spark: SparkSession, tables_dir: str, settings: ValuationSe
 EXPAND_EXEMPTIONS_SQL = """
 WITH spans AS (
   SELECT e.*, y AS yr FROM exemptions e,
-       LATERAL (SELECT unnest(generate_series(e.hie_start_year, least(coalesce(e.hie_end_year, 2025), 2025))) AS y)
-  WHERE e.hie_start_year <= least(coalesce(e.hie_end_year, 2025), 2025)
+       LATERAL (SELECT unnest(generate_series(e.hie_start_year, coalesce(e.hie_end_year, 2025))) AS y)
+  WHERE e.hie_start_year <= coalesce(e.hie_end_year, 2025)
 )
 SELECT meta_pin, CAST(yr AS INTEGER) AS year, count(*) AS hie_num_active,
        sum(qu_sqft_bld) AS qu_sqft_bld, sum(qu_full_bath) AS qu_full_bath, sum(qu_half_bath) AS qu_half_bath,

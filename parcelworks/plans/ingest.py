@@ -56,17 +56,13 @@ def build_training_sales(sales: DataFrame, cards: DataFrame,
                                  "sale_price": "meta_sale_price", "year": "meta_year"})
 
 
-def training_sales_path(spark: SparkSession, tables_dir: str) -> str:
-    return output_path(spark, "training_sales", tables_dir.strip("/").replace("/", "_"))
-
-
 def ingest_training_sales(spark: SparkSession, tables_dir: str, out_path: str | None = None,
                           settings: ValuationSettings = DEFAULT) -> DataFrame:
     """Build the modelling sales table, write it as Parquet and return the
     written table's main columns."""
     t = Tables(spark, tables_dir)
     full = build_training_sales(t.sale_records, t.parcel_cards, settings)
-    path = out_path or training_sales_path(spark, tables_dir)
+    path = out_path or output_path(spark, "training_sales", unique=True)
     write_table(full, path)
     return spark.read.parquet(path).select(*TRAINING_COLUMNS)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import numpy as np
 import pyarrow.fs as pafs
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.config import DEFAULT, ValuationSettings
+from parcelworks.operators import cleaning as C
 from parcelworks.operators import models as M
 from parcelworks.operators import preprocessing as P
 from parcelworks.operators import sampling as S
@@ -34,12 +36,11 @@ ENCODED = ["meta_nbhd_code", "meta_class", "char_ext_wall"]
 
 
 def modelling_rows(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT) -> DataFrame:
-    """Valid training sales of single-card parcels."""
-    tr = training_sales(spark, tables_dir, settings)
-    single = (tr.groupBy("meta_sale_document_num", "meta_pin").agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") == 1).drop("_n"))
-    return materialize(
-        tr.join(single, ["meta_sale_document_num", "meta_pin"], "left_semi").where(~F.col("sv_is_outlier")))
+    """Valid training sales of parcels that have one card on record in the sale's year."""
+    cards = Tables(spark, tables_dir).parcel_cards.select("meta_pin", "meta_year", "meta_card_num").distinct()
+    single = cards.groupBy("meta_pin", "meta_year").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).drop("_n")
+    return materialize(training_sales(spark, tables_dir, settings).where(~F.col("sv_is_outlier"))
+                       .join(single, ["meta_pin", "meta_year"], "left_semi"))
 
 
 def split_rows(spark: SparkSession, tables_dir: str, prop: float = 0.9,
@@ -141,8 +142,8 @@ def box_cox_transform(spark: SparkSession, tables_dir: str, settings: ValuationS
 
 # Reference SQL (DuckDB) over the modelling rows and the time split.
 MODEL_ROWS_CTES = TRAINING_SALES_CTES + """,
-one AS (SELECT meta_sale_document_num, meta_pin FROM tr GROUP BY ALL HAVING count(*) = 1),
-mr AS (SELECT * FROM tr JOIN one USING (meta_sale_document_num, meta_pin) WHERE NOT sv_is_outlier),
+one AS (SELECT meta_pin, meta_year FROM cards GROUP BY ALL HAVING count(*) = 1),
+mr AS (SELECT * FROM tr JOIN one USING (meta_pin, meta_year) WHERE NOT sv_is_outlier),
 sp AS (SELECT *, CASE WHEN row_number() OVER (ORDER BY meta_sale_date, meta_sale_document_num, meta_pin) - 1
                            < floor(0.9 * count(*) OVER ()) THEN 'train' ELSE 'test' END AS role FROM mr),
 trn AS (SELECT * FROM sp WHERE role = 'train'),
@@ -253,23 +254,25 @@ _FITTED: dict[str, PipelineModel] = {}
 _WRITTEN: dict[str, str] = {}
 
 
+def _finished(path: str) -> bool:
+    """Whether Spark has completed a write to ``path``."""
+    fs, root = pafs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
+    return fs.get_file_info(f"{root}/_SUCCESS").type != pafs.FileType.NotFound
+
+
 def _fit_or_load(path: str, fit) -> PipelineModel:
-    if path in _FITTED:
-        return _FITTED[path]
-    try:
-        model = PipelineModel.load(path)
-    except Exception:
-        fit().write().overwrite().save(path)
-        model = PipelineModel.load(path)
-    _FITTED[path] = model
-    return model
+    if path not in _FITTED:
+        if not _finished(f"{path}/metadata"):
+            fit().write().overwrite().save(path)
+        _FITTED[path] = PipelineModel.load(path)
+    return _FITTED[path]
 
 
 def stage_table(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
     """A stage output written once per application to the shared work
     folder and read back by every later job that needs it."""
     app = spark.sparkContext.applicationId
-    path = output_path(spark, "stages", app, tables_dir.strip("/").replace("/", "_"), name)
+    path = output_path(spark, "stages", app, input_fingerprint(tables_dir), name)
     if path not in _WRITTEN:
         build().write.mode("overwrite").parquet(path)
         _WRITTEN[path] = path
@@ -278,56 +281,67 @@ def stage_table(spark: SparkSession, tables_dir: str, name: str, build) -> DataF
 
 def priced_rows(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT) -> DataFrame:
     """Modelling rows priced at least ``MIN_MODEL_PRICE`` with their
-    out-of-time role, written once per application."""
+    out-of-time role, written once per application. Unknown values are filled
+    as they are for the cards to be valued, so the model sees both alike."""
     def build() -> DataFrame:
         rows = modelling_rows(spark, tables_dir, settings).where(F.col("meta_sale_price") >= MIN_MODEL_PRICE)
-        return S.time_split(rows, "meta_sale_date", 0.9)
+        filled = C.fill_defaults(C.empty_strings_to_null(rows), settings.multi_family_classes)
+        return S.time_split(filled, "meta_sale_date", 0.9)
     return stage_table(spark, tables_dir, f"priced_rows_{settings.data_year}", build)
 
 
+def _fit_trees(frame: DataFrame, params: M.BoostingParams) -> PipelineModel:
+    """Fit the pipeline with at least as many bins as the widest category has levels."""
+    levels = frame.agg(*[F.count_distinct(c) for c in M.CATEGORICAL_PREDICTORS]).first()
+    return M.boosting_pipeline(replace(params, max_bins=max(params.max_bins, *(n + 2 for n in levels)))).fit(frame)
+
+
 def test_model(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT,
-               params: M.BoostingParams = M.BoostingParams()) -> tuple[PipelineModel, int]:
-    """The tree pipeline fitted on the training split with ``max_iter``
-    trees, and the tree count early stopping chooses on its newest tenth."""
-    path = valuation_model_path(spark, tables_dir, "test", settings, params)
+               params: M.BoostingParams = M.BoostingParams()) -> tuple[PipelineModel, int, str]:
+    """The tree pipeline fitted on the training split, the tree count that
+    early stopping chooses on a held-out tenth, and where the pipeline is saved.
+
+    Spark's trees cannot wait for ``patience`` rounds without gain, so
+    ``max_iter`` trees are grown, and twice as many as long as the rounds after
+    the best one are too few for the rule."""
     rows = priced_rows(spark, tables_dir, settings).where(F.col("role") == "train")
-    model = _fit_or_load(path, lambda: M.boosting_pipeline(params).fit(
-        materialize(_model_input(rows)).where(~F.col("is_validation"))))
-    count_path = path + "_trees"
-    try:
-        trees = int(spark.read.parquet(count_path).first()["trees"])
-    except Exception:
-        valid = materialize(_model_input(rows)).where(F.col("is_validation"))
-        feats = PipelineModel(stages=model.stages[:-1]).transform(valid)
-        errors = list(M.gbt_stage(model).evaluateEachIteration(feats, "squared"))
-        trees = M.best_iterations(errors, params.patience)
-        spark.createDataFrame([(trees,)], "trees int").write.mode("overwrite").parquet(count_path)
-    return model, trees
+    frame = None
+    while True:
+        path = valuation_model_path(spark, tables_dir, "test", settings, params)
+        count_path = path + "_trees"
+        if not (_finished(count_path) and _finished(f"{path}/metadata")):
+            frame = frame or materialize(_model_input(rows))
+            model = _fit_or_load(path, lambda: _fit_trees(frame.where(~F.col("is_validation")), params))
+            feats = PipelineModel(stages=model.stages[:-1]).transform(frame.where(F.col("is_validation")))
+            errors = list(M.gbt_stage(model).evaluateEachIteration(feats, "squared"))
+            counts = [(M.best_iterations(errors, params.patience), len(errors))]
+            spark.createDataFrame(counts, "trees int, grown int").write.mode("overwrite").parquet(count_path)
+        trees, grown = spark.read.parquet(count_path).first()
+        if grown - trees >= params.patience:
+            return _fit_or_load(path, None), trees, path
+        params = replace(params, max_iter=2 * params.max_iter)
 
 
 def valuation_model(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT,
                     params: M.BoostingParams = M.BoostingParams()) -> PipelineModel:
     """The tree pipeline refitted on all training sales, used for valuation,
     with the tree count early stopping chose for the held-out fit."""
-    _, trees = test_model(spark, tables_dir, settings, params)
-    final = M.BoostingParams(**{**params.__dict__, "max_iter": trees})
+    _, trees, _ = test_model(spark, tables_dir, settings, params)
     path = valuation_model_path(spark, tables_dir, "final", settings, params)
     rows = priced_rows(spark, tables_dir, settings)
-    return _fit_or_load(path, lambda: M.boosting_pipeline(final).fit(materialize(M.model_frame(rows, MODEL_KEYS))))
+    return _fit_or_load(path, lambda: _fit_trees(materialize(M.model_frame(rows, MODEL_KEYS)), replace(params, max_iter=trees)))
 
 
 def train_valuation_model(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT,
                           params: M.BoostingParams = M.BoostingParams()) -> DataFrame:
     """Fit seeded boosted trees on the oldest nine tenths of the modelling
-    sales (early stopping on the newest tenth of those), save the fitted
+    sales (early stopping on a random tenth of those), save the fitted
     pipeline with its category encoding, refit on all training sales for
     valuation, and score the out-of-time test sales in dollars.
 
-    The held-out fit grows ``max_iter`` trees once; test sales are scored
-    with its first ``n`` trees (``n`` from early stopping), summed from the
+    Test sales are scored with the held-out fit's first ``n`` trees (``n`` from early stopping), summed from the
     saved tree table, so no second fit of the same trees is needed."""
-    model, n = test_model(spark, tables_dir, settings, params)
-    path = valuation_model_path(spark, tables_dir, "test", settings, params)
+    model, n, path = test_model(spark, tables_dir, settings, params)
     ens = TR.truncate(TR.load_ensemble(spark, TR.ensemble_stage_path(path, model)), n)
     shipped = spark.sparkContext.broadcast(ens)
     valuation_model(spark, tables_dir, settings, params)
@@ -361,10 +375,11 @@ def fit_linear_baseline(spark: SparkSession, tables_dir: str, settings: Valuatio
     Numeric predictors are winsorized at the training 1st/99th percentiles,
     imputed with training medians and standardized; neighbourhood and class
     are replaced by their training mean log price; the remaining categories
-    are one-hot encoded with a level for missing and unseen values."""
+    are one-hot encoded, with a level for missing values; a level that no
+    training sale has counts as the most frequent one."""
     rows = split_rows(spark, tables_dir, settings=settings)
     numeric = [c for c in M.NUMERIC_PREDICTORS]
-    cats = [c for c in M.CATEGORICAL_PREDICTORS if c not in LINEAR_TARGET_ENCODED]
+    cats = [c for c in M.CATEGORICAL_PREDICTORS + M.ENCODED_PREDICTORS if c not in LINEAR_TARGET_ENCODED]
     base = rows.select("meta_sale_document_num", "meta_pin", "role", "meta_sale_price",
                        *[F.col(c).cast("double").alias(c) for c in numeric],
                        *[F.coalesce(F.nullif(F.trim(F.col(c).cast("string")), F.lit("")), F.lit(M.MISSING_LEVEL)).alias(c)
@@ -372,6 +387,11 @@ def fit_linear_baseline(spark: SparkSession, tables_dir: str, settings: Valuatio
                        *LINEAR_TARGET_ENCODED)
     base = base.withColumn(M.LABEL, F.when(F.col("meta_sale_price") > 0, F.log("meta_sale_price")))
     train = base.where(F.col("role") == "train")
+    levels = train.agg(*[F.collect_set(c).alias(c) for c in cats]).first()
+    usual = train.agg(*[F.mode(c, True).alias(c) for c in cats]).first()
+    cats = [c for c in cats if len(levels[c]) > 1]
+    base = base.withColumns({c: F.when(F.col(c).isin(levels[c]), F.col(c)).otherwise(usual[c]) for c in cats})
+    train = base.where(F.col("role") == "train")
     prepared = P.winsorize(train, base, numeric)
     prepared = P.impute_standardize(prepared.where(F.col("role") == "train"), prepared, numeric, [])
     prepared = P.target_encode(train.where(F.col(M.LABEL).isNotNull()), prepared, LINEAR_TARGET_ENCODED, M.LABEL)

@@ -20,7 +20,7 @@ from parcelworks.config import DEFAULT, ValuationSettings
 from parcelworks.operators.extract import CARD_KEY
 from parcelworks.plans.modeling import input_fingerprint
 from parcelworks.session import output_path
-from parcelworks.sources.sinks import export_csv, read_partitioned, with_run_id, write_partitioned
+from parcelworks.sources.sinks import export_csv, read_partitioned, write_run
 from parcelworks.sources.tables import PARCEL_CARDS, Tables
 
 CARD_PARTITIONS = ["meta_year", "run_id", "meta_township_code"]
@@ -41,9 +41,10 @@ def default_dataset(spark: SparkSession, tables_dir: str, name: str) -> str:
 def publish_cards(cards: DataFrame, path: str, run_id: str) -> None:
     """Write cards tagged with ``run_id`` by year, run and township, and
     record the run with its publication time in the run registry."""
-    write_partitioned(with_run_id(cards, run_id), path, CARD_PARTITIONS)
     spark = cards.sparkSession
     years = [r[0] for r in cards.select("meta_year").distinct().collect()]
+    for year in years:
+        write_run(cards.where(F.col("meta_year") == year), path, year, run_id, "meta_township_code")
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     spark.createDataFrame([(run_id, y, now) for y in years], RUNS).write.mode("append").parquet(path + "_runs")
 
