@@ -23,19 +23,27 @@ from parcelworks.llm.common import store, words
 
 GRAM_SIZES = (3, 4, 5, 6)
 HASH_BITS = 20
+REPEATS = (1.5, 3)
+WORDS_PER_COUNT = 500
+SLOTS = (1 + len(REPEATS)) << HASH_BITS
 FEATURES = 2048
+PENALTY = 1e-3
 CHARS_AT_ONCE = 1 << 20
 # Labelled rows that the classifier is fitted on at most; the smallest hashes of their ids decide.
 TRAINING_ROWS = 20_000
 
 
 def ngram_ids(text: str | None, keep: np.ndarray | None = None) -> np.ndarray:
-    """The distinct hashed n-grams of a text, only those marked in ``keep`` if given.
+    """The distinct features of a text: hashed n-grams, and those among them that it repeats.
 
-    Words are lower-cased (A-Z) and single spaces stand around them. A text
-    without words has no n-grams.
+    An n-gram that stands out by number, counted for each ``WORDS_PER_COUNT``
+    words of a longer text, gives a further feature for each of ``REPEATS``.
+    Words are lower-cased (A-Z) and single spaces stand around them. Only
+    n-grams marked in ``keep`` are looked at if it is given. A text without
+    words has no features.
     """
-    joined = b" ".join(words(text))
+    tokens = words(text)
+    joined = b" ".join(tokens)
     found = [np.zeros(0, np.uint32)]
     padded = b" " + joined + b" " if joined else b""
     for start in range(0, len(padded), CHARS_AT_ONCE):
@@ -45,8 +53,17 @@ def ngram_ids(text: str | None, keep: np.ndarray | None = None) -> np.ndarray:
             rolling = rolling[:-1] * np.uint32(0x01000193) + codes[size - 1:]
             if size in GRAM_SIZES:
                 ids = (rolling * np.uint32(0x9E3779B1)) >> np.uint32(32 - HASH_BITS)
-                found.append(np.unique(ids) if keep is None else np.unique(ids[keep[ids]]))
-    return np.unique(np.concatenate(found))
+                found.append(ids if keep is None else ids[keep[ids]])
+    ids, counts = np.unique(np.concatenate(found), return_counts=True)
+    density = counts * min(1, WORDS_PER_COUNT / max(1, len(tokens)))
+    return np.concatenate([ids, *(ids[density >= least] + np.uint32((1 + i) << HASH_BITS) for i, least in enumerate(REPEATS))])
+
+
+def kept_ngrams(features: np.ndarray) -> np.ndarray:
+    """Marks the n-grams that chosen features are about."""
+    keep = np.zeros(1 << HASH_BITS, bool)
+    keep[features & ((1 << HASH_BITS) - 1)] = True
+    return keep
 
 
 @dataclass
@@ -62,8 +79,8 @@ class ToxicityModel:
 
         @F.pandas_udf("double")
         def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            table, keep = np.zeros(1 << HASH_BITS), np.zeros(1 << HASH_BITS, bool)
-            table[ids], keep[ids] = weights, True
+            table, keep = np.zeros(SLOTS), kept_ngrams(ids)
+            table[ids] = weights
             for texts in batches:
                 margins = np.array([intercept + table[ngram_ids(t, keep)].sum() for t in texts], np.float64)
                 yield pd.Series(1 / (1 + np.exp(-np.clip(margins, -500, 500))))
@@ -72,7 +89,7 @@ class ToxicityModel:
 
 def count_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Number of toxic and other texts with each n-gram, for one task's texts."""
-    counts = np.zeros((2, 1 << HASH_BITS), np.int64)
+    counts = np.zeros((2, SLOTS), np.int32)
     for batch in batches:
         for text, toxic in zip(batch["text"], batch["toxic"]):
             counts[int(toxic), ngram_ids(text)] += 1
@@ -114,14 +131,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(toxic / other)))
     ids, ratios = choose_ngrams(texts, features)
 
-    keep = np.zeros(1 << HASH_BITS, bool)
-    keep[ids] = True
+    keep = kept_ngrams(ids)
 
     @F.udf(VectorUDT())
     def scaled(text):
-        at = np.searchsorted(ids, ngram_ids(text, keep))
+        at = np.flatnonzero(np.isin(ids, ngram_ids(text, keep), assume_unique=True))
         return Vectors.sparse(len(ids), at, ratios[at])
 
     rows = store(texts.select(scaled("text").alias("features"), F.col("toxic").cast("double").alias("label")), "toxicity-features")
-    fitted = LogisticRegression(maxIter=60, regParam=1e-4, standardization=False).fit(rows)
+    fitted = LogisticRegression(maxIter=60, regParam=PENALTY, standardization=False).fit(rows)
     return ToxicityModel(ids, fitted.coefficients.toArray() * ratios, float(fitted.intercept))
