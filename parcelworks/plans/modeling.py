@@ -290,10 +290,15 @@ def priced_rows(spark: SparkSession, tables_dir: str, settings: ValuationSetting
     return stage_table(spark, tables_dir, f"priced_rows_{settings.data_year}", build)
 
 
+# Rows that one task of a tree fit handles: every level of every tree is a job, so small tasks cost more than they save.
+ROWS_PER_FIT_TASK = 20_000
+
+
 def _fit_trees(frame: DataFrame, params: M.BoostingParams) -> PipelineModel:
     """Fit the pipeline with at least as many bins as the widest category has levels."""
-    levels = frame.agg(*[F.count_distinct(c) for c in M.CATEGORICAL_PREDICTORS]).first()
-    return M.boosting_pipeline(replace(params, max_bins=max(params.max_bins, *(n + 2 for n in levels)))).fit(frame)
+    rows, *levels = frame.agg(F.count(F.lit(1)), *[F.count_distinct(c) for c in M.CATEGORICAL_PREDICTORS]).first()
+    wide = replace(params, max_bins=max(params.max_bins, *(n + 2 for n in levels)))
+    return M.boosting_pipeline(wide).fit(frame.coalesce(1 + rows // ROWS_PER_FIT_TASK))
 
 
 def test_model(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT,
@@ -332,35 +337,39 @@ def valuation_model(spark: SparkSession, tables_dir: str, settings: ValuationSet
     return _fit_or_load(path, lambda: _fit_trees(materialize(M.model_frame(rows, MODEL_KEYS)), replace(params, max_iter=trees)))
 
 
+def estimated_sales(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT,
+                    params: M.BoostingParams = M.BoostingParams()) -> DataFrame:
+    """Every modelling sale with its ``role`` and the ``estimate`` in dollars
+    of the trees fitted on the train side, cut at the count that early
+    stopping chose and summed from the saved tree table."""
+    def build() -> DataFrame:
+        model, n, path = test_model(spark, tables_dir, settings, params)
+        shipped = spark.sparkContext.broadcast(TR.truncate(TR.load_ensemble(spark, TR.ensemble_stage_path(path, model)), n))
+        keys = ["role", *MODEL_KEYS]
+        frame = M.model_frame(priced_rows(spark, tables_dir, settings), keys)
+        feats = PipelineModel(stages=model.stages[:-1]).transform(frame).select(*keys, vector_to_array("features").alias("x"))
+
+        def score(batches):
+            for b in batches:
+                if len(b):
+                    raw = TR.raw_output(shipped.value, np.stack(b["x"].to_numpy()).astype(float))
+                    yield b[keys].assign(estimate=np.exp(raw))
+
+        return feats.mapInPandas(score, "role string, meta_sale_document_num string, meta_pin string, meta_sale_date date, "
+                                        "meta_sale_price double, estimate double")
+    return stage_table(spark, tables_dir, f"estimated_sales_{settings.data_year}", build)
+
+
 def train_valuation_model(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT,
                           params: M.BoostingParams = M.BoostingParams()) -> DataFrame:
     """Fit seeded boosted trees on the oldest nine tenths of the modelling
     sales (early stopping on a random tenth of those), save the fitted
     pipeline with its category encoding, refit on all training sales for
-    valuation, and score the out-of-time test sales in dollars.
-
-    Test sales are scored with the held-out fit's first ``n`` trees (``n`` from early stopping), summed from the
-    saved tree table, so no second fit of the same trees is needed."""
-    model, n, path = test_model(spark, tables_dir, settings, params)
-    ens = TR.truncate(TR.load_ensemble(spark, TR.ensemble_stage_path(path, model)), n)
-    shipped = spark.sparkContext.broadcast(ens)
+    valuation, and score the out-of-time test sales in dollars."""
+    scored = estimated_sales(spark, tables_dir, settings, params)
     valuation_model(spark, tables_dir, settings, params)
-    rows = priced_rows(spark, tables_dir, settings).where(F.col("role") == "test")
-    keys = ["meta_sale_document_num", "meta_pin", "meta_sale_price"]
-    feats = PipelineModel(stages=model.stages[:-1]).transform(M.model_frame(rows, MODEL_KEYS)).select(
-        *keys, vector_to_array("features").alias("x"))
-
-    def score(batches):
-        e = shipped.value
-        for b in batches:
-            if b.empty:
-                continue
-            out = b[keys].copy()
-            out["pred_card_initial_fmv"] = np.exp(TR.raw_output(e, np.stack(b["x"].to_numpy()).astype(float)))
-            yield out
-
-    return feats.mapInPandas(score, "meta_sale_document_num string, meta_pin string, meta_sale_price double, "
-                                    "pred_card_initial_fmv double")
+    return scored.where(F.col("role") == "test").select(
+        "meta_sale_document_num", "meta_pin", "meta_sale_price", F.col("estimate").alias("pred_card_initial_fmv"))
 
 
 # -- Linear baseline -----------------------------------------------------------
@@ -369,8 +378,14 @@ LINEAR_TARGET_ENCODED = ["meta_nbhd_code", "meta_class"]
 
 
 def fit_linear_baseline(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT) -> DataFrame:
+    """Linear estimates of the out-of-time test sales, for comparison with the trees."""
+    return linear_estimates(spark, tables_dir, settings).where(F.col("role") == "test").select(
+        "meta_sale_document_num", "meta_pin", F.col("estimate").alias("pred_card_initial_fmv_lin"))
+
+
+def linear_estimates(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT) -> DataFrame:
     """Ordinary least squares of log price on preprocessed predictors, fitted
-    on the out-of-time training split and scored on its test rows.
+    on the out-of-time training split and scored on all modelling sales.
 
     Numeric predictors are winsorized at the training 1st/99th percentiles,
     imputed with training medians and standardized; neighbourhood and class
@@ -398,9 +413,7 @@ def fit_linear_baseline(spark: SparkSession, tables_dir: str, settings: Valuatio
     prepared = materialize(prepared.na.fill(0.0, [f"{c}_z" for c in numeric]))
     pipeline = M.linear_pipeline([f"{c}_z" for c in numeric], cats, [f"{c}_te" for c in LINEAR_TARGET_ENCODED])
     model = pipeline.fit(prepared.where((F.col("role") == "train") & F.col(M.LABEL).isNotNull()))
-    scored = model.transform(prepared.where(F.col("role") == "test"))
-    return scored.select("meta_sale_document_num", "meta_pin",
-                         F.exp("prediction").alias("pred_card_initial_fmv_lin"))
+    return model.transform(prepared).select("role", "meta_sale_document_num", "meta_pin", F.exp("prediction").alias("estimate"))
 
 
 # -- Hyper-parameter search ----------------------------------------------------
@@ -427,7 +440,7 @@ def tune_hyperparameters(spark: SparkSession, tables_dir: str, v: int = 3,
 
     def fold_curve(args):
         params, fold = args
-        model = M.boosting_pipeline(params).fit(frame.where(F.col("fold") != fold))
+        model = _fit_trees(frame.where(F.col("fold") != fold), params)
         held = PipelineModel(stages=model.stages[:-1]).transform(frame.where(F.col("fold") == fold))
         n = held.count()
         sq = np.array(M.gbt_stage(model).evaluateEachIteration(held, "squared"))
