@@ -3,12 +3,13 @@
 A byte-level BPE tokenizer cuts a text into pre-tokens (a word with the space
 before it, a number, punctuation, white space) and merges each on its own.
 Which vocabulary strings come out of the merges as one token is proved once
-for the tokenizer; wherever such a string appears as a pre-token it counts as
+in each worker, before it sees a text; wherever such a string appears as a pre-token it counts as
 one, and only the other pre-tokens are merged.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -59,11 +60,8 @@ def is_byte_level(spec: dict) -> bool:
             and split.get("use_regex", True) and not spec.get("normalizer") and not spec["model"].get("dropout"))
 
 
-def whole_tokens(path: str) -> list[str]:
+def whole_tokens(tokenizer) -> list[str]:
     """Vocabulary strings that are one pre-token and encode alone as one token."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
     strings = tokenizer.decode_batch([[i] for i in range(tokenizer.get_vocab_size(with_added_tokens=False))])
     alone = [s for s in strings if s and not BEYOND.search(s) and PRE_TOKEN.fullmatch(s) and PRE_TOKEN.findall(s) == [s]]
     encoded = tokenizer.encode_batch_fast(alone, add_special_tokens=False)
@@ -73,14 +71,14 @@ def whole_tokens(path: str) -> list[str]:
 class TokenCounter:
     """Counts tokens as the tokenizer itself gives them, without begin or end tokens."""
 
-    def __init__(self, spec: str, whole: list[str]):
+    def __init__(self, spec: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = dict.fromkeys(whole, 1)
+        self.whole = dict.fromkeys(whole_tokens(self.tokenizer) if is_byte_level(json.loads(spec)) else (), 1)
         self.lengths = dict(self.whole)
 
     def encoded_lengths(self, texts: list[str]) -> list[int]:
@@ -102,9 +100,9 @@ class TokenCounter:
 
 
 @lru_cache(maxsize=1)
-def _counter(spec: str, whole: tuple[str, ...]) -> TokenCounter:
+def _counter(spec: str) -> TokenCounter:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return TokenCounter(spec, list(whole))
+    return TokenCounter(spec)
 
 
 def token_count(spark: SparkSession, text: Column, path: str) -> Column:
@@ -128,15 +126,12 @@ def token_count(spark: SparkSession, text: Column, path: str) -> Column:
                 yield pd.Series([len(processor.encode(t or "")) for t in texts], dtype="int64")
         return pieces(text)
 
-    import json
-
     with open(path, encoding="utf-8") as f:
-        spec = f.read()
-    shared = spark.sparkContext.broadcast((spec, tuple(whole_tokens(path)) if is_byte_level(json.loads(spec)) else ()))
+        spec = spark.sparkContext.broadcast(f.read())
 
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = _counter(*shared.value)
+        counter = _counter(spec.value)
         for texts in batches:
             yield pd.Series([counter.count(t) if t else 0 for t in texts], dtype="int64")
     return tokens(text)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from parcelworks.llm.common import shared_path
 from parcelworks.llm.crc32c import crc32c
 from parcelworks.llm.record_files import open_folder, published
-from parcelworks.llm.token_counts import CHARS_AT_ONCE, TokenCounter, token_count, tokenizer_file, whole_tokens
+from parcelworks.llm.token_counts import CHARS_AT_ONCE, TokenCounter, token_count, tokenizer_file
 from parcelworks.llm.token_records import TextEncoder, read_token_records, write_token_records
 
 BYTE_LEVEL = "byte_bpe_50k.json"
@@ -38,7 +38,7 @@ def test_counts_and_ids_equal_the_tokenizer(tokenizer, mixed_texts):
     path = tokenizer_file(BYTE_LEVEL)
     with open(path, encoding="utf-8") as f:
         spec = f.read()
-    counter, encoder = TokenCounter(spec, whole_tokens(path)), TextEncoder(spec)
+    counter, encoder = TokenCounter(spec), TextEncoder(spec)
     assert len(counter.whole) > 40_000
     for text in mixed_texts:
         ids = tokenizer.encode(text, add_special_tokens=False).ids
