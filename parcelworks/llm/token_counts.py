@@ -90,10 +90,10 @@ class TokenCounter:
         total = 0
         for part in parts(text):
             found = PRE_TOKEN.findall(part)
-            unknown = list(set(found) - self.lengths.keys())
+            unknown = list(set(found).difference(self.lengths))
             if len(self.lengths) + len(unknown) > len(self.whole) + MERGED_AT_MOST:
                 self.lengths = dict(self.whole)
-                unknown = list(set(found) - self.lengths.keys())
+                unknown = list(set(found).difference(self.lengths))
             self.lengths.update(zip(unknown, self.encoded_lengths(unknown)))
             total += sum(map(self.lengths.__getitem__, found))
         return total

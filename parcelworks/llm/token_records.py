@@ -56,7 +56,7 @@ class TextEncoder:
                 first, rest = part[:cuts[1]], [part[a + 1:b] for a, b in zip(cuts[1:], cuts[2:])]
             else:
                 first, *rest = part.split(" ")
-            new = list(set(rest) - self.known.keys())
+            new = list(set(rest).difference(self.known))
             if len(self.known) + len(new) > PIECES_KEPT:
                 self.known.clear()
                 new = list(set(rest))
