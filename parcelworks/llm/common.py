@@ -16,10 +16,20 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Byte table for bytes.translate: lower-cases A-Z and leaves all else alone.
 LOWER_BYTES = bytes.maketrans(UPPER.encode(), UPPER.lower().encode())
 
+BATCH_BYTES = 4 << 20
 ROWS_PER_BUCKET = 500
 MAX_BUCKET_BITS = 14
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python in batches of a few megabytes.
+
+    By the default limits a batch of long texts takes up to 64 MB, several
+    times over in each worker. The setting changes no result.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def shared_path(spark: SparkSession, name: str) -> str:
     """A new path under the folder that driver and executors share."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.llm.common import store, words
+from parcelworks.llm.common import small_batches, store, words
 from parcelworks.operators.graph import connected_components
 
 SEED = 42
@@ -102,6 +102,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     component has an id. Texts without words are linked with each other.
     Repeated rows stay repeated.
     """
+    small_batches(docs.sparkSession)
     prints = store(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                                fingerprints(F.col(text_col), shingle_words).alias("fp")), "simhash-fingerprints")
     first = store(prints.groupBy("fp").agg(F.min("id").alias("first")), "simhash-distinct")

@@ -19,7 +19,9 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-MERGED_AT_MOST = 300_000
+from parcelworks.llm.common import small_batches
+
+MERGED_AT_MOST = 100_000
 CHARS_AT_ONCE = 1 << 20
 
 # White space, letters and numbers up to U+024F, as the tokenizers' split pattern sees them.
@@ -68,15 +70,23 @@ def whole_tokens(tokenizer) -> list[str]:
     return [s for s, e in zip(alone, encoded) if len(e.ids) == 1]
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(spec: str):
+    """The tokenizer that a file's content describes, for whole texts; a worker keeps one."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(spec)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class TokenCounter:
     """Counts tokens as the tokenizer itself gives them, without begin or end tokens."""
 
     def __init__(self, spec: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = load_tokenizer(spec)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = dict.fromkeys(whole_tokens(self.tokenizer) if is_byte_level(json.loads(spec)) else (), 1)
         self.lengths = dict(self.whole)
@@ -101,7 +111,6 @@ class TokenCounter:
 
 @lru_cache(maxsize=1)
 def _counter(spec: str) -> TokenCounter:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TokenCounter(spec)
 
 
@@ -113,6 +122,7 @@ def token_count(spark: SparkSession, text: Column, path: str) -> Column:
     encode every text in full. The file travels to the executors as a
     broadcast, whose size is that of the vocabulary.
     """
+    small_batches(spark)
     if path.endswith(".model"):
         with open(path, "rb") as f:
             model = spark.sparkContext.broadcast(f.read())

@@ -5,7 +5,7 @@ The files are read and written as the Spark format of ``record_format``.
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -15,10 +15,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelworks.llm.common import small_batches
 from parcelworks.llm.record_format import TokenRecords
-from parcelworks.llm.token_counts import CUT, is_byte_level, parts
+from parcelworks.llm.token_counts import CUT, is_byte_level, load_tokenizer, parts
 
-PIECES_KEPT = 250_000
+PIECES_KEPT = 100_000
 # A space that doesn't simply stand before a visible character.
 GAP = re.compile(r" (?:\s|\Z)")
 
@@ -32,13 +33,7 @@ class TextEncoder:
     """
 
     def __init__(self, spec: str):
-        import json
-
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = load_tokenizer(spec)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_piece = is_byte_level(json.loads(spec))
         self.known: dict[str, bytes] = {}
@@ -68,7 +63,6 @@ class TextEncoder:
 
 @lru_cache(maxsize=1)
 def _encoder(spec: str) -> TextEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TextEncoder(spec)
 
 
@@ -77,6 +71,7 @@ def token_ids(spark: SparkSession, text: Column, path: str, end_id: int | None =
 
     A null text is empty. ``end_id`` is appended to every text if given.
     """
+    small_batches(spark)
     with open(path, encoding="utf-8") as f:
         spec = spark.sparkContext.broadcast(f.read())
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()

@@ -19,7 +19,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.llm.common import store, words
+from parcelworks.llm.common import small_batches, store, words
 
 GRAM_SIZES = (3, 4, 5, 6)
 HASH_BITS = 20
@@ -119,6 +119,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     for each pair of rows. If only one class is labelled, every text gets that
     class's smoothed share as its score.
     """
+    small_batches(docs.sparkSession)
     chosen = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
               .select(F.col(id_col).alias("_id"), (F.col(label_col) != 0).alias("toxic"))
               .orderBy(F.xxhash64("_id"), "_id").limit(training_rows))
