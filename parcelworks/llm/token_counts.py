@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.llm.common import small_batches
 
-MERGED_AT_MOST = 100_000
+MERGED_AT_MOST = 300_000
 CHARS_AT_ONCE = 1 << 20
 
 # White space, letters and numbers up to U+024F, as the tokenizers' split pattern sees them.
@@ -35,6 +35,10 @@ BEYOND = re.compile("[^\\x00-\\u024f\\u2010-\\u2027\\u2030-\\u205e]")
 # A space before a visible character always starts a pre-token, so a text may be cut there.
 CUT = re.compile(f" (?=[^{SPACE}\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000])")
 
+# The character that stands for each byte in a byte-level vocabulary: itself where it is visible, else one from U+0100 on.
+VISIBLE = {*range(0x21, 0x7f), *range(0xa1, 0xad), *range(0xae, 0x100)}
+BYTE_CHARS = {b: 0x100 + i for i, b in enumerate(b for b in range(0x100) if b not in VISIBLE)}
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file, by default in the folder that TOKENIZER_DIR names."""
@@ -62,12 +66,22 @@ def is_byte_level(spec: dict) -> bool:
             and split.get("use_regex", True) and not spec.get("normalizer") and not spec["model"].get("dropout"))
 
 
+def merged(model, pre_tokens: list[str]) -> list[list]:
+    """The tokens of each pre-token by a byte-level BPE model.
+
+    Asking the model itself spares the tokenizer's work on whole texts, which
+    takes several times as long as the merges.
+    """
+    # No UTF-8 text holds the byte 0xff.
+    chars = b"\xff".join(map(str.encode, pre_tokens)).decode("latin-1").translate(BYTE_CHARS)
+    return list(map(model.tokenize, chars.split("\xff"))) if pre_tokens else []
+
+
 def whole_tokens(tokenizer) -> list[str]:
     """Vocabulary strings that are one pre-token and encode alone as one token."""
     strings = tokenizer.decode_batch([[i] for i in range(tokenizer.get_vocab_size(with_added_tokens=False))])
     alone = [s for s in strings if s and not BEYOND.search(s) and PRE_TOKEN.fullmatch(s) and PRE_TOKEN.findall(s) == [s]]
-    encoded = tokenizer.encode_batch_fast(alone, add_special_tokens=False)
-    return [s for s, e in zip(alone, encoded) if len(e.ids) == 1]
+    return [s for s, tokens in zip(alone, merged(tokenizer.model, alone)) if len(tokens) == 1]
 
 
 @lru_cache(maxsize=1)
@@ -87,16 +101,14 @@ class TokenCounter:
 
     def __init__(self, spec: str):
         self.tokenizer = load_tokenizer(spec)
+        self.model = self.tokenizer.model
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = dict.fromkeys(whole_tokens(self.tokenizer) if is_byte_level(json.loads(spec)) else (), 1)
         self.lengths = dict(self.whole)
 
-    def encoded_lengths(self, texts: list[str]) -> list[int]:
-        return [len(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def count(self, text: str) -> int:
         if not self.whole or is_beyond(text) or any(a in text for a in self.added):
-            return self.encoded_lengths([text])[0]
+            return len(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
         total = 0
         for part in parts(text):
             found = PRE_TOKEN.findall(part)
@@ -104,7 +116,7 @@ class TokenCounter:
             if len(self.lengths) + len(unknown) > len(self.whole) + MERGED_AT_MOST:
                 self.lengths = dict(self.whole)
                 unknown = list(set(found).difference(self.lengths))
-            self.lengths.update(zip(unknown, self.encoded_lengths(unknown)))
+            self.lengths.update(zip(unknown, map(len, merged(self.model, unknown))))
             total += sum(map(self.lengths.__getitem__, found))
         return total
 

@@ -6,7 +6,6 @@ The files are read and written as the Spark format of ``record_format``.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,47 +16,37 @@ from pyspark.sql import functions as F
 
 from parcelworks.llm.common import small_batches
 from parcelworks.llm.record_format import TokenRecords
-from parcelworks.llm.token_counts import CUT, is_byte_level, load_tokenizer, parts
-
-PIECES_KEPT = 100_000
-# A space that doesn't simply stand before a visible character.
-GAP = re.compile(r" (?:\s|\Z)")
+from parcelworks.llm.token_counts import MERGED_AT_MOST, PRE_TOKEN, is_beyond, is_byte_level, load_tokenizer, merged, parts
 
 
 class TextEncoder:
     """Token ids of texts, as the tokenizer gives them, in little-endian 32-bit numbers.
 
-    Byte-level BPE never merges across the space before a word, so the ids of
-    what stands between two such spaces are looked up and only new pieces are
-    encoded. Texts with added tokens in them are encoded in full.
+    Byte-level BPE merges each pre-token on its own, so the ids of known ones
+    are looked up and only new ones are merged. Texts with added tokens or
+    with characters beyond the Latin scripts are encoded in full.
     """
 
     def __init__(self, spec: str):
         self.tokenizer = load_tokenizer(spec)
+        self.model = self.tokenizer.model
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.by_piece = is_byte_level(json.loads(spec))
+        self.by_pre_token = is_byte_level(json.loads(spec))
         self.known: dict[str, bytes] = {}
 
-    def whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def encode(self, text: str) -> bytes:
-        if not self.by_piece or any(a in text for a in self.added):
-            return self.whole([text])[0]
+        if not self.by_pre_token or is_beyond(text) or any(a in text for a in self.added):
+            return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
         out = []
         for part in parts(text):
-            if GAP.search(part):
-                cuts = [0, *(m.start() for m in CUT.finditer(part) if m.start()), len(part)]
-                first, rest = part[:cuts[1]], [part[a + 1:b] for a, b in zip(cuts[1:], cuts[2:])]
-            else:
-                first, *rest = part.split(" ")
-            new = list(set(rest).difference(self.known))
-            if len(self.known) + len(new) > PIECES_KEPT:
+            found = PRE_TOKEN.findall(part)
+            new = list(set(found).difference(self.known))
+            if len(self.known) + len(new) > MERGED_AT_MOST:
                 self.known.clear()
-                new = list(set(rest))
-            encoded = self.whole([first, *(" " + piece for piece in new)])
-            self.known.update(zip(new, encoded[1:]))
-            out += [encoded[0], *map(self.known.__getitem__, rest)]
+                new = list(set(found))
+            self.known.update((p, b"".join([t.id.to_bytes(4, "little") for t in tokens]))
+                              for p, tokens in zip(new, merged(self.model, new)))
+            out += map(self.known.__getitem__, found)
         return b"".join(out)
 
 
