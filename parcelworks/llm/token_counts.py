@@ -37,7 +37,7 @@ CUT = re.compile(f" (?=[^{SPACE}\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u20
 
 # The character that stands for each byte in a byte-level vocabulary: itself where it is visible, else one from U+0100 on.
 VISIBLE = {*range(0x21, 0x7f), *range(0xa1, 0xad), *range(0xae, 0x100)}
-BYTE_CHARS = {b: 0x100 + i for i, b in enumerate(b for b in range(0x100) if b not in VISIBLE)}
+BYTE_CHARS = {chr(b): chr(0x100 + i) for i, b in enumerate(b for b in range(0x100) if b not in VISIBLE)}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -73,7 +73,9 @@ def merged(model, pre_tokens: list[str]) -> list[list]:
     takes several times as long as the merges.
     """
     # No UTF-8 text holds the byte 0xff.
-    chars = b"\xff".join(map(str.encode, pre_tokens)).decode("latin-1").translate(BYTE_CHARS)
+    chars = b"\xff".join(map(str.encode, pre_tokens)).decode("latin-1")
+    for char in BYTE_CHARS.keys() & set(chars):
+        chars = chars.replace(char, BYTE_CHARS[char])
     return list(map(model.tokenize, chars.split("\xff"))) if pre_tokens else []
 
 
