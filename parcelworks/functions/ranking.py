@@ -6,9 +6,10 @@ group to one task, and the exact ``percentile`` aggregate holds every
 distinct value of a group in one task's memory. Either breaks when one
 group (a large neighbourhood, one township) holds a large share of the rows.
 
-Here each row gets a value bucket: the group's exact range of a numeric
-primary sort key is cut into equal-width buckets, their number growing with
-the group's size. Counting rows per (group, bucket) gives each bucket's
+Here each row of a large group gets a value bucket. The exact range of a
+numeric primary sort key is cut into equal widths, their number growing with
+the group's size, and again into equal steps of the key's logarithm, so that
+a few extreme values don't leave all others in one bucket. Counting rows per (group, bucket) gives each bucket's
 offset; a window over (group, bucket) then numbers rows inside a bucket. The
 bucket of a row is a deterministic function of exact aggregates (count, min,
 max), so re-executing any branch after a lost executor gives the same
@@ -25,6 +26,17 @@ from parcelworks.functions.joins import join_null_safe
 # A bucket should stay well inside one task's memory even before spilling.
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 4096
+# Buckets for each factor e between values, whatever the range of the others.
+LOG_STEPS = 64
+
+
+def value_bucket(value: Column, low: Column, high: Column, buckets: Column) -> Column:
+    """A number that never falls as ``value`` grows: its equal width of the
+    range plus its step of the logarithm, so that values which differ in either
+    are told apart."""
+    equal_width = F.least(F.floor((value - low) / (high - low) * buckets), buckets - 1)
+    log_step = F.signum(value).cast("long") * F.floor(F.log1p(F.abs(value)) * LOG_STEPS)
+    return F.when((buckets > 1) & (high > low), equal_width + log_step).otherwise(0).cast("long")
 
 
 def with_group_rank(
@@ -57,15 +69,9 @@ def with_group_rank(
         F.count(F.lit(1)).alias(count_col), F.min("_p").alias("_lo"), F.max("_p").alias("_hi"))
     stats = stats.withColumn(
         "_nb", F.least(F.lit(max_buckets), F.ceil(F.col(count_col) / F.lit(rows_per_bucket))).cast("int"))
-    j = join_null_safe(keyed, stats, group_cols)
-    width = F.col("_hi") - F.col("_lo")
-    j = j.withColumn(
-        "_b",
-        F.when((F.col("_nb") > 1) & (width > 0),
-               F.least(F.floor((F.col("_p") - F.col("_lo")) / width * F.col("_nb")),
-                       F.col("_nb") - 1))
-        .otherwise(F.lit(0)).cast("int"),
-    )
+    # A whole table has one row of statistics.
+    j = join_null_safe(keyed, F.broadcast(stats) if drop_key else stats, group_cols)
+    j = j.withColumn("_b", value_bucket(F.col("_p"), F.col("_lo"), F.col("_hi"), F.col("_nb")))
     bucket_aggs = [F.count(F.lit(1)).alias("_bn")] + [
         F.sum(c).alias(f"_bs_{name}") for name, c in running_sums.items()]
     buckets = j.groupBy(*group_cols, "_b").agg(*bucket_aggs)

@@ -173,21 +173,22 @@ def _sale_leaf_table(spark: SparkSession, ens_b, model: PipelineModel, rows: Dat
 
 
 def _scan_blocks(path: str):
-    """Yield the written sale blocks in order as (first rank, table)."""
+    """Yield the written sale blocks in order as (first rank, leaves)."""
     fs, root = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
     infos = fs.get_file_info(pafs.FileSelector(root, recursive=False))
     blocks = sorted((int(i.base_name.split("=", 1)[1]), i.path) for i in infos
                     if i.type == pafs.FileType.Directory and i.base_name.startswith("block="))
     for _, bpath in blocks:
-        tab = pads.dataset(bpath, filesystem=fs, format="parquet").to_table().to_pandas()
-        yield tab.sort_values("_r").reset_index(drop=True)
+        tab = pads.dataset(bpath, filesystem=fs, format="parquet").to_table(["_r", "leaves"]).to_pandas().sort_values("_r")
+        yield int(tab["_r"].iloc[0]), np.stack(tab["leaves"].to_numpy()).astype(np.int32)
 
 
 def comparable_sales(spark: SparkSession, tables_dir: str, k: int = 5,
                      settings: ValuationSettings = DEFAULT) -> DataFrame:
     """The ``k`` training sales sharing the most tree leaves (weight 1/T
     per tree) with each data-year primary card; ties go to the smaller
-    document number, then pin."""
+    document number, then pin. Tasks know sales by their position alone, and
+    only the winners get their keys."""
     model, stage = _fitted(spark, tables_dir, settings)
     ens = TR.load_ensemble(spark, stage)
     ens_b = spark.sparkContext.broadcast(ens)
@@ -204,26 +205,17 @@ def comparable_sales(spark: SparkSession, tables_dir: str, k: int = 5,
             if b.empty:
                 continue
             top = TR.SharedLeafTopK(np.stack(b["leaves"].to_numpy()).astype(np.int32), k)
-            docs, pins, first = [], [], 0
-            for blk in _scan_blocks(sale_path):
-                top.add(np.stack(blk["leaves"].to_numpy()).astype(np.int32), first)
-                docs.append(blk["meta_sale_document_num"].to_numpy())
-                pins.append(blk["meta_pin"].to_numpy())
-                first += len(blk)
-            if not docs:
-                continue
-            docs, pins = np.concatenate(docs), np.concatenate(pins)
-            n, kk = top.best_s.shape
-            ok = top.best_s > 0
-            r, c = np.nonzero(ok)
-            idx = top.best_i[r, c]
+            for first, leaves in _scan_blocks(sale_path):
+                top.add(leaves, first)
+            r, c = np.nonzero(top.best_s > 0)
             yield pd.DataFrame({
                 "meta_pin": b["meta_pin"].to_numpy()[r], "meta_card_num": b["meta_card_num"].to_numpy()[r],
-                "rank": (c + 1).astype(np.int32), "comp_document_num": docs[idx], "comp_pin": pins[idx],
-                "score": top.best_s[r, c] / float(n_trees)})
+                "rank": (c + 1).astype(np.int32), "_r": top.best_i[r, c], "score": top.best_s[r, c] / float(n_trees)})
 
-    return targets.mapInPandas(score, "meta_pin string, meta_card_num int, rank int, comp_document_num string, "
-                                      "comp_pin string, score double")
+    found = targets.mapInPandas(score, "meta_pin string, meta_card_num int, rank int, _r long, score double")
+    sales = spark.read.schema("_r long, meta_sale_document_num string, meta_pin string").parquet(sale_path).select(
+        "_r", F.col("meta_sale_document_num").alias("comp_document_num"), F.col("meta_pin").alias("comp_pin"))
+    return found.join(sales, "_r").select("meta_pin", "meta_card_num", "rank", "comp_document_num", "comp_pin", "score")
 
 
 def find_comparable_sales(spark: SparkSession, tables_dir: str, run_id: str = "comps", k: int = 5,
@@ -240,6 +232,21 @@ def find_comparable_sales(spark: SparkSession, tables_dir: str, run_id: str = "c
     return back.select("meta_pin", "meta_card_num", "rank", "comp_document_num", "comp_pin", "score")
 
 
+def spread_comps(comps: DataFrame, k: int = 5) -> DataFrame:
+    """One row per card with its comparable sales side by side: columns
+    ``comp_pin_1`` to ``comp_pin_k`` and the same for document numbers and
+    scores. Empty slots are null."""
+    slots = [F.max(F.when(F.col("rank") == i, F.col(c))).alias(f"{c}_{i}" if c != "score" else f"comp_score_{i}")
+             for i in range(1, k + 1) for c in ("comp_pin", "comp_document_num", "score")]
+    return comps.groupBy("meta_pin", "meta_card_num").agg(*slots)
+
+
+def comparable_sales_side_by_side(spark: SparkSession, tables_dir: str, k: int = 5,
+                                  settings: ValuationSettings = DEFAULT) -> DataFrame:
+    """Every data-year primary card that has comparable sales, with all of them in one row."""
+    return spread_comps(find_comparable_sales(spark, tables_dir, k=k, settings=settings), k)
+
+
 def comp_score_summary(spark: SparkSession, tables_dir: str, k: int = 5,
                        settings: ValuationSettings = DEFAULT) -> DataFrame:
     """Mean comparable-sale score per target card (empty slots count 0),

@@ -268,11 +268,13 @@ def _fit_or_load(path: str, fit) -> PipelineModel:
     return _FITTED[path]
 
 
-def stage_table(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
+def stage_table(spark: SparkSession, tables_dir: str, name: str, build, *choices) -> DataFrame:
     """A stage output written once per application to the shared work
-    folder and read back by every later job that needs it."""
+    folder and read back by every later job that needs it, as long as inputs
+    and ``choices`` (settings and model parameters) are the same."""
     app = spark.sparkContext.applicationId
-    path = output_path(spark, "stages", app, input_fingerprint(tables_dir), name)
+    key = hashlib.sha256(f"{input_fingerprint(tables_dir)}|{choices}".encode()).hexdigest()[:16]
+    path = output_path(spark, "stages", app, key, name)
     if path not in _WRITTEN:
         build().write.mode("overwrite").parquet(path)
         _WRITTEN[path] = path
@@ -287,18 +289,23 @@ def priced_rows(spark: SparkSession, tables_dir: str, settings: ValuationSetting
         rows = modelling_rows(spark, tables_dir, settings).where(F.col("meta_sale_price") >= MIN_MODEL_PRICE)
         filled = C.fill_defaults(C.empty_strings_to_null(rows), settings.multi_family_classes)
         return S.time_split(filled, "meta_sale_date", 0.9)
-    return stage_table(spark, tables_dir, f"priced_rows_{settings.data_year}", build)
+    return stage_table(spark, tables_dir, "priced_rows", build, settings)
 
 
 # Rows that one task of a tree fit handles: every level of every tree is a job, so small tasks cost more than they save.
 ROWS_PER_FIT_TASK = 20_000
 
 
-def _fit_trees(frame: DataFrame, params: M.BoostingParams) -> PipelineModel:
-    """Fit the pipeline with at least as many bins as the widest category has levels."""
+def _rows_and_bins(frame: DataFrame, max_bins: int) -> tuple[int, int]:
+    """Number of rows, and ``max_bins`` or more if a category has more levels than that."""
     rows, *levels = frame.agg(F.count(F.lit(1)), *[F.count_distinct(c) for c in M.CATEGORICAL_PREDICTORS]).first()
-    wide = replace(params, max_bins=max(params.max_bins, *(n + 2 for n in levels)))
-    return M.boosting_pipeline(wide).fit(frame.coalesce(1 + rows // ROWS_PER_FIT_TASK))
+    return rows, max(max_bins, *(n + 2 for n in levels))
+
+
+def _fit_trees(frame: DataFrame, params: M.BoostingParams) -> PipelineModel:
+    """Fit the pipeline in as few tasks as the rows allow."""
+    rows, bins = _rows_and_bins(frame, params.max_bins)
+    return M.boosting_pipeline(replace(params, max_bins=bins)).fit(frame.coalesce(1 + rows // ROWS_PER_FIT_TASK))
 
 
 def test_model(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT,
@@ -357,7 +364,7 @@ def estimated_sales(spark: SparkSession, tables_dir: str, settings: ValuationSet
 
         return feats.mapInPandas(score, "role string, meta_sale_document_num string, meta_pin string, meta_sale_date date, "
                                         "meta_sale_price double, estimate double")
-    return stage_table(spark, tables_dir, f"estimated_sales_{settings.data_year}", build)
+    return stage_table(spark, tables_dir, "estimated_sales", build, settings, params)
 
 
 def train_valuation_model(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT,
@@ -487,6 +494,7 @@ def fit_equity_model(spark: SparkSession, tables_dir: str, penalty: float = 10.0
 
     rows = priced_rows(spark, tables_dir, settings)
     frame = M.model_frame(rows, MODEL_KEYS + ["role"])
+    _, bins = _rows_and_bins(frame, M.BoostingParams().max_bins)
     prep_model = Pipeline(stages=M.boosting_pipeline().getStages()[:-1]).fit(frame.where(F.col("role") == "train"))
     data = materialize(prep_model.transform(frame).select(*MODEL_KEYS, "role", "features", M.LABEL))
     train = data.where(F.col("role") == "train")
@@ -497,7 +505,7 @@ def fit_equity_model(spark: SparkSession, tables_dir: str, penalty: float = 10.0
         tr = cur.where(F.col("role") == "train")
         cov = tr.agg(F.avg((F.col("F") - y) * (y - F.lit(ybar)))).first()[0] or 0.0
         target = (y - F.col("F")) - F.lit(penalty * cov) * (y - F.lit(ybar))
-        tree = DecisionTreeRegressor(featuresCol="features", labelCol="_g", maxDepth=max_depth, maxBins=64,
+        tree = DecisionTreeRegressor(featuresCol="features", labelCol="_g", maxDepth=max_depth, maxBins=bins,
                                      minInstancesPerNode=8, seed=2026 + r).fit(tr.withColumn("_g", target))
         cur = tree.transform(cur).withColumn("F", F.col("F") + F.lit(step_size) * F.col("prediction")) \
             .drop("prediction")
