@@ -7,9 +7,10 @@ at once as in Uszkoreit and Brants, "Distributed Word Clustering for Large
 Scale Class-Based Language Modeling", 2008. A word's probability is that of
 its class after the class before it, times its share of its class.
 
-Counts cover every training text and every word. The most frequent words move
-between classes on their own; all others move together with those that share
-their ending, so that words never seen before have a class too.
+Counts cover every training text and every word. Words that the training texts
+have often enough move between classes on their own, however many they are; the
+few occurrences of the others say little, so these move together with those
+that share their ending. Words never seen before have a class by it too.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,13 +32,16 @@ from parcelworks.llm.common import store, words
 
 CLASSES = 64
 ROUNDS = 8
-# Words that have a unit of their own in the clustering, and units for the endings of the others.
-OWN_UNITS = 4096
+# Words seen this often have a unit of their own in the clustering; the others share units by their ending.
+OWN_FROM = 5
 ENDINGS = 1024
 ENDING_BYTES = 3
-# Words whose counts every task holds; the counts of the others are joined.
+# Words that every task holds; the counts and classes of the others are joined.
 WORDS_HELD = 400_000
 WORDS_AT_ONCE = 2_000_000
+# Neighbours of a unit that one row lists at most.
+NEIGHBOURS_AT_ONCE = 1 << 16
+UNITS_AT_ONCE = 256
 SMOOTHING = 0.5
 
 
@@ -52,46 +58,69 @@ def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
 
+def ending(word: bytes) -> int:
+    return zlib.crc32(word[-ENDING_BYTES:]) % ENDINGS
+
+
+def open_key(word: bytes) -> int:
+    """A negative number that stands for a word until its unit is joined, and tells its ending."""
+    return -1 - ((xxhash.xxh64_intdigest(word) >> 11) * ENDINGS + ending(word))
+
+
 @dataclass
 class Lexicon:
-    """The frequent words by rank, their counts and every word's unit of clustering.
+    """The frequent words by rank, with their counts and units of clustering.
 
-    Unit 0 is the end of a text, then come the words with units of their own,
-    then the endings.
+    Unit 0 is the end of a text, then come the ``own`` words with units of
+    their own, held or not, by falling count, then the endings.
     """
     held: dict[bytes, int]
     counts: np.ndarray
     own: int
 
     def __post_init__(self):
-        self.unit_of = np.array([1 + i if i < self.own else self.ending(w) for i, w in enumerate(self.held)], np.int64)
+        self.unit_of = np.array([1 + i if n >= OWN_FROM else self.shared_unit(w)
+                                 for i, (w, n) in enumerate(zip(self.held, self.counts))], np.int64)
 
-    def ending(self, word: bytes) -> int:
-        return 1 + self.own + zlib.crc32(word[-ENDING_BYTES:]) % ENDINGS
+    def shared_unit(self, word: bytes) -> int:
+        return 1 + self.own + ending(word)
 
     def ranks(self, tokens: list[bytes]) -> np.ndarray:
         """Ranks among the held words; -1 for others."""
         find = self.held.get
         return np.fromiter((find(t, -1) for t in tokens), np.int64, len(tokens))
 
-    def units(self, tokens: list[bytes], ranks: np.ndarray) -> np.ndarray:
+    def units(self, tokens: list[bytes], other) -> tuple[np.ndarray, np.ndarray]:
+        """Units of the tokens, by ``other`` for words that aren't held, and where those are."""
+        ranks = self.ranks(tokens)
         units = np.zeros(len(tokens), np.int64)
-        held = ranks >= 0
-        units[held] = self.unit_of[ranks[held]]
-        for i in np.flatnonzero(~held).tolist():
-            units[i] = self.ending(tokens[i])
-        return units
+        units[ranks >= 0] = self.unit_of[ranks[ranks >= 0]]
+        absent = np.flatnonzero(ranks < 0)
+        units[absent] = [other(tokens[i]) for i in absent.tolist()]
+        return units, ranks
+
 
+def build_lexicon(counts: DataFrame, own: int, words_held: int) -> tuple[Lexicon, DataFrame]:
+    """Hold the words above the lowest count that at most ``words_held`` words reach.
 
-def build_lexicon(counts: DataFrame) -> Lexicon:
-    """Hold the words above the lowest count that at most ``WORDS_HELD`` words reach."""
+    Also returns the other words as ``word, n, unit``; the unit is null for
+    those that share one.
+    """
     level = F.floor(F.log2("n") * 16).cast("int")
     sizes = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).toPandas()
-    reached = sizes["level"][sizes["count"].cumsum() <= WORDS_HELD]
-    if reached.empty:
-        return Lexicon({}, np.zeros(0), 0)
-    held = counts.where(level >= int(reached.min())).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    return Lexicon({bytes(w): i for i, w in enumerate(held["word"])}, held["n"].to_numpy(np.float64), min(OWN_UNITS, len(held)))
+    reached = sizes["level"][sizes["count"].cumsum() <= words_held]
+    lowest = 1 << 30 if reached.empty else int(reached.min())
+    held = counts.where(level >= lowest).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    lexicon = Lexicon({bytes(w): i for i, w in enumerate(held["word"])}, held["n"].to_numpy(np.float64), own)
+    # Numbered in order over all tasks: the place within the task's part plus the sizes of the parts before it.
+    others = store(counts.where(level < lowest).orderBy(F.desc("n"), "word").withColumn("at", F.monotonically_increasing_id()), "lm-others")
+    part = F.shiftright("at", 33)
+    parts = others.groupBy(part.alias("part")).count().orderBy("part").toPandas()
+    first = 1 + len(held) + parts["count"].cumsum() - parts["count"]
+    starts = counts.sparkSession.createDataFrame(
+        [(int(p), int(f)) for p, f in zip(parts["part"], first)], "part long, first long")
+    unit = F.when(F.col("n") >= OWN_FROM, F.col("first") + F.col("at").bitwiseAND((1 << 33) - 1))
+    return lexicon, others.join(F.broadcast(starts), part == F.col("part")).select("word", "n", unit.alias("unit"))
 
 
 def pair_counts(shared):
@@ -101,14 +130,14 @@ def pair_counts(shared):
         sequence, size = [np.zeros(1, np.int64)], 0
 
         def counted() -> pd.DataFrame:
-            units = np.concatenate(sequence)
-            pairs, n = np.unique(units[:-1] << 32 | units[1:], return_counts=True)
-            return pd.DataFrame({"before": pairs >> 32, "after": pairs & 0xFFFFFFFF, "n": n})
+            units, at = np.unique(np.concatenate(sequence), return_inverse=True)
+            pairs, n = np.unique(at[:-1] << 32 | at[1:], return_counts=True)
+            return pd.DataFrame({"before": units[pairs >> 32], "after": units[pairs & 0xFFFFFFFF], "n": n})
 
         for batch in batches:
             for text in batch["text"]:
                 tokens = words(text)
-                sequence += [lexicon.units(tokens, lexicon.ranks(tokens)), np.zeros(1, np.int64)]
+                sequence += [lexicon.units(tokens, open_key)[0], np.zeros(1, np.int64)]
                 size += len(tokens) + 1
                 if size > WORDS_AT_ONCE:
                     yield counted()
@@ -118,17 +147,41 @@ def pair_counts(shared):
     return counts
 
 
+def join_units(pairs: DataFrame, others: DataFrame, own: int) -> DataFrame:
+    """Replace the numbers that stand for words by their units, and add up equal pairs."""
+    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"key": [open_key(bytes(w)) for w in batch["word"]], "unit": batch["unit"]})
+
+    units = store(others.where("unit IS NOT NULL").select("word", "unit").mapInPandas(keyed, "key long, unit long")
+                  .groupBy("key").agg(F.min("unit").alias("unit")), "lm-units")
+    for side in ("before", "after"):
+        # Ends that have a unit already match nothing; they get spread keys, so that no frequent word fills a task.
+        key = F.when(F.col(side) < 0, F.col(side)).otherwise(F.shiftrightunsigned(F.xxhash64("before", "after"), 1))
+        pairs = pairs.withColumn("key", key).join(units, "key", "left").withColumn(
+            side, F.when(F.col(side) >= 0, F.col(side)).otherwise(F.coalesce("unit", 1 + own + F.pmod(-1 - F.col(side), F.lit(ENDINGS))))).drop("key", "unit")
+    return pairs.groupBy(F.col("before").cast("int").alias("before"), F.col("after").cast("int").alias("after")).agg(F.sum("n").alias("n"))
+
+
+def listed(batch: pa.RecordBatch, column: str, counts: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The neighbours in all rows of a batch: the row of each, its unit and its count."""
+    lists = batch.column(column)
+    rows = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+    return rows, lists.flatten().to_numpy(), batch.column(counts).flatten().to_numpy()
+
+
 def class_pairs(contexts: DataFrame, classes: np.ndarray, k: int) -> np.ndarray:
     """How often each class follows each other, from every unit's followers."""
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(k * k)
         for batch in batches:
-            for unit, after, n in zip(batch["unit"], batch["after"], batch["n_after"]):
-                total += np.bincount(classes[unit] * k + classes[after], n, k * k)
+            rows, after, n = listed(batch, "after", "n_after")
+            own = classes[batch.column("unit").to_numpy()].astype(np.int64)
+            total += np.bincount(own[rows] * k + classes[after], n, k * k)
         at = np.flatnonzero(total)
-        yield pd.DataFrame({"pair": at, "n": total[at].astype(np.int64)})
+        yield pa.RecordBatch.from_pydict({"pair": at.astype(np.int32), "n": total[at].astype(np.int64)})
 
-    sums = contexts.select("unit", "after", "n_after").mapInPandas(partial, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    sums = contexts.select("unit", "after", "n_after").mapInArrow(partial, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     pairs = np.zeros(k * k)
     for pair, n in sums.collect():
         pairs[pair] = n
@@ -139,65 +192,93 @@ def xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def best_class(pairs: np.ndarray, own: int, before: np.ndarray, after: np.ndarray, both: float) -> int:
-    """The class that a unit fits best in, given its counts with the classes around it.
+def best_classes(pairs: np.ndarray, own: np.ndarray, before: np.ndarray, after: np.ndarray, both: np.ndarray) -> np.ndarray:
+    """The class that each unit fits best in, given its counts with the classes around it.
 
-    ``before`` and ``after`` count the classes on either side of the unit, and
-    ``both`` how often it follows itself. The unit is first taken out of its
-    own class, then the gain in log-likelihood is compared for each class.
+    A row of ``before`` and ``after`` counts the classes on either side of a
+    unit, and ``both`` how often it follows itself. Each unit is first taken
+    out of its own class, then the gain in log-likelihood is compared for each class.
     """
-    rest = pairs.copy()
-    rest[:, own] -= before
-    rest[own] -= after
-    rest[own, own] += both
+    each = np.arange(len(own))
     # Neighbours that are the unit itself move along with it.
-    before, after = before.copy(), after.copy()
-    before[own] -= both
-    after[own] -= both
-    k = len(pairs)
-    diagonal = np.arange(k)
-    gain = (xlogx(rest + before[:, None]) - xlogx(rest)).sum(0) + (xlogx(rest + after[None]) - xlogx(rest)).sum(1)
-    inner = rest[diagonal, diagonal]
-    gain += (xlogx(inner + before + after + both) - xlogx(inner + before) - xlogx(inner + after) + xlogx(inner))
-    left, right, n = rest.sum(1), rest.sum(0), after.sum() + both
-    m = before.sum() + both
-    gain -= xlogx(left + n) - xlogx(left) + xlogx(right + m) - xlogx(right)
-    gain[0] = -np.inf
-    return int(gain.argmax()) if gain.max() > gain[own] + 1e-6 else own
-
-
-def cluster(pairs: DataFrame, units: int, classes: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    moving = [before.copy(), after.copy()]
+    for side in moving:
+        side[each, own] -= both
+    gain = np.zeros(before.shape)
+    for table, near, far, moved in ((pairs, before, after, moving[0]), (pairs.T, after, before, moving[1])):
+        row, other = np.nonzero(moved)
+        if len(row):
+            rest, home = table[other], own[row]
+            rest[np.arange(len(row)), home] -= near[row, other]
+            at = np.flatnonzero(other == home)
+            rest[at] -= far[row[at]]
+            rest[at, home[at]] += both[row[at]]
+            starts = np.flatnonzero(np.diff(row, prepend=-1))
+            gain[row[starts]] += np.add.reduceat(xlogx(rest + moved[row, other][:, None]) - xlogx(rest), starts)
+    inner = np.tile(pairs.diagonal(), (len(own), 1))
+    inner[each, own] += both - before[each, own] - after[each, own]
+    b, a = moving
+    gain += xlogx(inner + b + a + both[:, None]) - xlogx(inner + b) - xlogx(inner + a) + xlogx(inner)
+    left, right = pairs.sum(1) - before, pairs.sum(0) - after
+    left[each, own] += both - after.sum(1)
+    right[each, own] += both - before.sum(1)
+    gain -= xlogx(left + after.sum(1)[:, None]) - xlogx(left) + xlogx(right + before.sum(1)[:, None]) - xlogx(right)
+    gain[:, 0] = -np.inf
+    return np.where(gain.max(1) > gain[each, own] + 1e-6, gain.argmax(1), own)
+
+
+def unit_contexts(pairs: DataFrame, narrow: range) -> DataFrame:
+    """The neighbours of each unit; those of units outside ``narrow``, which can have very many, in several rows."""
+    def side(unit: str, other: str) -> DataFrame:
+        cut = F.when(F.col(unit).between(narrow.start, narrow.stop - 1), 0).otherwise(F.floor(F.col(other) / NEIGHBOURS_AT_ONCE)).cast("int")
+        return pairs.groupBy(F.col(unit).alias("unit"), cut.alias("cut")).agg(
+            F.collect_list(other).alias(other), F.collect_list("n").alias(f"n_{other}"))
+
+    contexts = side("before", "after").join(side("after", "before"), ["unit", "cut"], "full")
+    return store(contexts.select("unit", *[F.coalesce(c, F.array().cast(contexts.schema[c].dataType)).alias(c)
+                                           for c in ("after", "n_after", "before", "n_before")]), "lm-contexts")
+
+
+def cluster(pairs: DataFrame, units: int, narrow: range, classes: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit, and how often the classes follow each other. Class 0 holds the end of a text alone.
 
     In every round a different half of the units may move, each by itself
     against the classes as they stood, and the moves are then taken together.
+    Tasks get the classes as one small number per unit.
     """
-    followers = pairs.groupBy(F.col("before").alias("unit")).agg(
-        F.collect_list("after").alias("after"), F.collect_list("n").alias("n_after"))
-    leaders = pairs.groupBy(F.col("after").alias("unit")).agg(
-        F.collect_list("before").alias("before"), F.collect_list("n").alias("n_before"))
-    contexts = store(followers.join(leaders, "unit", "full").repartition("unit"), "lm-contexts")
-    contexts = contexts.select("unit", *[F.coalesce(c, F.array().cast(contexts.schema[c].dataType)).alias(c)
-                                         for c in ("after", "n_after", "before", "n_before")])
-    of_unit = np.concatenate(([0], 1 + np.arange(units - 1) % (classes - 1)))
+    contexts = unit_contexts(pairs, narrow)
+    of_unit = np.concatenate(([0], 1 + np.arange(units - 1) % (classes - 1))).astype(np.min_scalar_type(classes))
     for turn in range(rounds):
         standing = class_pairs(contexts, of_unit, classes)
 
-        def moves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            k = len(standing)
-            for batch in batches:
-                moved = []
-                for row in batch.itertuples():
-                    before = np.bincount(of_unit[row.before], row.n_before, k)
-                    after = np.bincount(of_unit[row.after], row.n_after, k)
-                    both = float(row.n_after[row.after == row.unit].sum())
-                    moved.append(best_class(standing, of_unit[row.unit], before, after, both))
-                yield pd.DataFrame({"unit": batch["unit"], "class": moved})
-
-        turned = contexts.where((F.col("unit") > 0) & (F.pmod(F.xxhash64("unit", F.lit(turn // 2)), F.lit(2)) == turn % 2))
+        def moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for whole in batches:
+                for start in range(0, whole.num_rows, UNITS_AT_ONCE):
+                    batch = whole.slice(start, UNITS_AT_ONCE)
+                    unit, size = batch.column("unit").to_numpy(), batch.num_rows
+                    around = []
+                    for name in ("before", "after"):
+                        rows, others, n = listed(batch, name, f"n_{name}")
+                        around.append(np.bincount(rows * classes + of_unit[others], n, size * classes).reshape(size, classes))
+                    itself = others == unit[rows]
+                    both = np.bincount(rows[itself], n[itself], size)
+                    # Units in several rows are decided when their counts are added up.
+                    new = best_classes(standing, of_unit[unit].astype(np.int64), *around, both)
+                    sums = np.column_stack((*around, both))
+                    yield pa.RecordBatch.from_pydict({"unit": unit, "class": new.astype(np.int32), "sums": pa.array(
+                        [None if u in narrow else row.tobytes() for u, row in zip(unit.tolist(), sums)], pa.binary())})
+
+        turned = contexts.where((F.col("unit") > 0) & (F.pmod(F.xxhash64(F.col("unit").cast("long"), F.lit(turn // 2)), F.lit(2)) == turn % 2))
+        moved = turned.mapInArrow(moves, "unit int, class int, sums binary").toPandas()
         of_unit = of_unit.copy()
-        for unit, new in turned.mapInPandas(moves, "unit long, class int").collect():
-            of_unit[unit] = new
+        whole = moved["sums"].isna()
+        of_unit[moved["unit"][whole].to_numpy()] = moved["class"][whole].to_numpy()
+        parts = moved[~whole]
+        if len(parts):
+            unit, at = np.unique(parts["unit"].to_numpy(), return_inverse=True)
+            sums = np.zeros((len(unit), 2 * classes + 1))
+            np.add.at(sums, at, np.stack([np.frombuffer(s) for s in parts["sums"]]))
+            of_unit[unit] = best_classes(standing, of_unit[unit].astype(np.int64), sums[:, :classes], sums[:, classes:-1], sums[:, -1])
     return of_unit, class_pairs(contexts, of_unit, classes)
 
 
@@ -206,8 +287,8 @@ class ClassModel:
     """What scores are made of; logarithms have base 10.
 
     ``steps`` is the log-probability of each class after each other, and
-    ``bases`` the logarithm of each class's smoothed size. ``counts`` has
-    every word of the training texts.
+    ``bases`` the logarithm of each class's smoothed size. ``others`` has the
+    count and class of every word that the lexicon doesn't hold.
     """
     lexicon: Lexicon
     classes: np.ndarray
@@ -216,36 +297,39 @@ class ClassModel:
     texts: int
     tokens: int
     types: int
-    counts: DataFrame
+    others: DataFrame
+
 
+def fit_class_model(texts: DataFrame, classes: int = CLASSES, rounds: int = ROUNDS, words_held: int = WORDS_HELD) -> ClassModel:
+    """Fit the model on the column ``text`` of all rows; null texts have an end and no words.
 
-def fit_class_model(texts: DataFrame, classes: int = CLASSES, rounds: int = ROUNDS) -> ClassModel:
-    """Fit the model on the column ``text`` of all rows; null texts have an end and no words."""
+    ``words_held`` bounds the memory of a task and changes no result.
+    """
     texts = texts.select("text")
     counts = store(texts.mapInPandas(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "lm-words")
     ends = texts.count()
-    types, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    lexicon = build_lexicon(counts)
+    types, total, own, wide = counts.agg(
+        F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") >= OWN_FROM), F.count_if(F.col("n") > NEIGHBOURS_AT_ONCE)).first()
+    lexicon, others = build_lexicon(counts, own, words_held)
     shared = texts.sparkSession.sparkContext.broadcast(lexicon)
-    pairs = store(texts.mapInPandas(pair_counts(shared), "before long, after long, n long")
-                  .groupBy("before", "after").agg(F.sum("n").alias("n")), "lm-pairs")
-    of_unit, follows = cluster(pairs, 1 + lexicon.own + ENDINGS, classes, rounds)
+    pairs = store(join_units(texts.mapInPandas(pair_counts(shared), "before long, after long, n long"), others, own), "lm-pairs")
+    of_unit, follows = cluster(pairs, 1 + own + ENDINGS, range(1 + wide, 1 + own), classes, rounds)
 
-    def class_sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def classed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lexicon = shared.value
         for batch in batches:
-            tokens = [bytes(w) for w in batch["word"]]
-            of_word = of_unit[shared.value.units(tokens, shared.value.ranks(tokens))]
-            yield pd.DataFrame({"class": np.arange(classes), "types": np.bincount(of_word, minlength=classes),
-                                "n": np.bincount(of_word, batch["n"], classes).astype(np.int64)})
-
-    sizes = np.zeros((classes, 2))
-    for of_class, *found in counts.mapInPandas(class_sizes, "class int, types long, n long").groupBy("class").agg(
-            F.sum("types"), F.sum("n")).collect():
-        sizes[of_class] = found
+            units = [lexicon.shared_unit(bytes(w)) if pd.isna(u) else int(u) for w, u in zip(batch["word"], batch["unit"])]
+            yield pd.DataFrame({"word": batch["word"], "n": batch["n"], "class": of_unit[np.array(units, np.int64)].astype(np.int32)})
+
+    others = store(others.mapInPandas(classed, "word binary, n long, class int"), "lm-others-classed")
+    of_held = of_unit[lexicon.unit_of]
+    sizes = np.column_stack((np.bincount(of_held, minlength=classes), np.bincount(of_held, lexicon.counts, classes))).astype(np.float64)
+    for of_class, *found in others.groupBy("class").agg(F.count(F.lit(1)), F.sum("n")).collect():
+        sizes[of_class] += found
     steps = np.log10((follows + SMOOTHING) / (follows + SMOOTHING).sum(1, keepdims=True))
     # Each class keeps a share for the words of that class that training texts don't have.
     bases = np.log10(sizes[:, 1] + SMOOTHING * (sizes[:, 0] + 1))
-    return ClassModel(lexicon, of_unit, steps, bases, ends, total + ends, types + (ends > 0), counts)
+    return ClassModel(lexicon, of_unit, steps, bases, ends, total + ends, types + (ends > 0), others)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -256,37 +340,52 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     frequencies, and ``score``. They replace columns of the same names; other
     columns stay, the text goes.
     """
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast((model.lexicon, model.classes, model.steps, model.bases))
+    kind = model.classes.dtype
+    shared = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.classes))
     kept = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "base_score", "score")]
-    end_log = float(np.log10(model.texts + SMOOTHING))
+    end_log, has_end = float(np.log10(model.texts + SMOOTHING)), int(model.texts > 0)
+    steps, bases = model.steps, model.bases
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lexicon, classes, steps, bases = shared.value
+        lexicon, classes = shared.value
         logs = np.log10(lexicon.counts + SMOOTHING)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             out = []
             for text in batch["text"]:
                 tokens = words(text)
-                ranks = lexicon.ranks(tokens)
-                of_token = classes[lexicon.units(tokens, ranks)]
-                path = np.concatenate(([0], of_token, [0]))
-                held = ranks[ranks >= 0]
-                out.append((row, len(tokens) + 1, len(held) + (model_texts > 0), steps[path[:-1], path[1:]].sum() - bases[of_token].sum(),
-                            logs[held].sum(), [tokens[i] for i in np.flatnonzero(ranks < 0).tolist()]))
+                units, ranks = lexicon.units(tokens, lexicon.shared_unit)
+                held, absent = ranks[ranks >= 0], np.flatnonzero(ranks < 0).tolist()
+                out.append((row, len(tokens) + 1, len(held) + has_end, logs[held].sum(), classes[units].tobytes(),
+                            [{"at": i, "word": tokens[i]} for i in absent]))
                 row += 1
-            new = pd.DataFrame(out, columns=["_row", "n_tokens", "n_known", "_classes", "_words", "_rare"])
+            new = pd.DataFrame(out, columns=["_row", "n_tokens", "n_known", "_words", "_path", "_rare"])
             yield pd.concat([batch[kept].reset_index(drop=True), new], axis=1)
 
-    model_texts = model.texts
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in kept)
-    rows = store(docs.mapInPandas(scored, f"{fields}, _row long, n_tokens long, n_known long, _classes double, "
-                                          "_words double, _rare array<binary>"), "lm-scores")
-    rare = (rows.select("_row", F.explode("_rare").alias("word")).join(model.counts, "word", "left").groupBy("_row")
-            .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("_more"), F.count("n").alias("_seen")))
-    words_log = F.col("_words") + F.coalesce("_more", F.lit(0.0))
-    share = float(np.log10(model.tokens + SMOOTHING * (model.types + 1)))
-    return rows.drop("_rare").join(rare, "_row", "left").select(
+    def followed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sums = []
+            for path, at, new in zip(batch["_path"], batch["_at"], batch["_class"]):
+                of_token = np.frombuffer(path, kind).astype(np.int64)
+                if at is not None:
+                    of_token[at] = new
+                path = np.concatenate(([0], of_token, [0]))
+                sums.append(steps[path[:-1], path[1:]].sum() - bases[of_token].sum())
+            yield batch.drop(columns=["_path", "_at", "_class"]).assign(_classes=sums)
+
+    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name in kept)
+    rows = store(docs.mapInPandas(scored, f"{fields}_row long, n_tokens long, n_known long, _words double, _path binary, "
+                                          "_rare array<struct<at: int, word: binary>>"), "lm-scores")
+    # Words that the lexicon doesn't hold: their counts, and the classes of those that training texts have.
+    found = F.col("class").isNotNull()
+    rare = (rows.select("_row", F.explode("_rare").alias("_rare")).select("_row", "_rare.*").join(model.others, "word", "left")
+            .groupBy("_row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("_more"), F.count("n").alias("_seen"),
+                                 F.collect_list(F.when(found, F.struct("at", "class"))).alias("_found")))
+    whole = rows.drop("_rare").join(rare, "_row", "left").select(
         *kept, "n_tokens", (F.col("n_known") + F.coalesce("_seen", F.lit(0))).alias("n_known"),
-        (words_log + end_log - F.col("n_tokens") * share).alias("base_score"), (words_log + F.col("_classes")).alias("score"))
+        (F.col("_words") + F.coalesce("_more", F.lit(0.0))).alias("_words"), "_path",
+        F.col("_found.at").alias("_at"), F.col("_found.class").alias("_class"))
+    share = float(np.log10(model.tokens + SMOOTHING * (model.types + 1)))
+    return whole.mapInPandas(followed, f"{fields}n_tokens long, n_known long, _words double, _classes double").select(
+        *kept, "n_tokens", "n_known", (F.col("_words") + end_log - F.col("n_tokens") * share).alias("base_score"),
+        (F.col("_words") + F.col("_classes")).alias("score"))

@@ -9,7 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from parcelworks.llm.class_lm import fit_class_model, score_texts
+from parcelworks.llm.class_lm import OWN_FROM, fit_class_model, score_texts
 from parcelworks.llm.toxicity import fit_toxicity
 from tests.llm.conftest import prose
 
@@ -62,3 +62,18 @@ def test_language_model(spark, odd_documents, no_documents):
     assert abs(mass - 1).max() < 1e-9
     odd = score_texts(odd_documents.select("doc_id", "text"), fit_class_model(no_documents, classes=4)).collect()
     assert len(odd) == odd_documents.count() and all(r["n_known"] == 0 and r["score"] <= 0 for r in odd)
+
+
+def test_every_repeated_word_is_clustered_by_itself(spark):
+    rng = random.Random(8)
+    # Made-up words that all end alike.
+    texts = [" ".join(f"{rng.choice('pq')}{rng.randrange(3000)}ending" for _ in range(100)) for _ in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    model, few = fit_class_model(docs, classes=8), fit_class_model(docs, classes=8, words_held=500)
+    counts = Counter(w.encode() for t in texts for w in t.split(" "))
+    repeated = [w for w, n in counts.items() if n >= OWN_FROM]
+    assert len(repeated) > 5000 and len({model.lexicon.unit_of[model.lexicon.held[w]] for w in repeated}) == len(repeated)
+    # Words that tasks don't hold get the same classes by joins.
+    assert len(few.lexicon.held) <= 500 and (few.classes == model.classes).all()
+    scores = [{r["doc_id"]: r for r in score_texts(docs, m).collect()} for m in (model, few)]
+    assert all(abs(scores[0][i][c] - scores[1][i][c]) < 1e-6 for i in scores[0] for c in ("n_known", "base_score", "score"))
