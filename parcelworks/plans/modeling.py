@@ -8,6 +8,7 @@ not outliers (multi-card sales have several rows with one price).
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -425,51 +426,103 @@ def linear_estimates(spark: SparkSession, tables_dir: str, settings: ValuationSe
 
 # -- Hyper-parameter search ----------------------------------------------------
 
-TUNING_GRID = (
-    M.BoostingParams(max_iter=30, max_depth=4, step_size=0.2),
-    M.BoostingParams(max_iter=30, max_depth=6, step_size=0.2, min_instances_per_node=4),
-)
-
-
-def tune_hyperparameters(spark: SparkSession, tables_dir: str, v: int = 3,
-                         grid: tuple[M.BoostingParams, ...] = TUNING_GRID, parallelism: int = 3,
+# Ranges of the settings that are searched; those of "log" are spread evenly over their logarithms.
+TUNING_RANGES = {
+    "step_size": (0.001, 0.4, "log"),
+    "max_depth": (4, 11, "int"),
+    "max_bins": (50, 512, "int"),
+    "min_instances_per_node": (2, 400, "int"),
+    "min_info_gain": (1e-6, 1e-1, "log"),
+    "feature_share": (0.3, 0.7, "real"),
+    "encoding_smoothing": (10.0, 200.0, "real"),
+}
+
+
+def tuning_params(point: np.ndarray, base: M.BoostingParams) -> M.BoostingParams:
+    """The settings at a point of the unit cube over ``TUNING_RANGES``."""
+    chosen = {}
+    for at, (name, (low, high, kind)) in zip(point.tolist(), TUNING_RANGES.items()):
+        value = low * (high / low) ** at if kind == "log" else low + at * (high - low)
+        chosen[name] = round(value) if kind == "int" else float(value)
+    return replace(base, feature_subset_strategy=f"{chosen.pop('feature_share'):.3f}", **chosen)
+
+
+def next_point(points: np.ndarray, errors: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """The point with the highest expected improvement under a Gaussian process through the errors so far."""
+    scaled = (errors - errors.mean()) / (errors.std() or 1.0)
+
+    def kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.exp(-((a[:, None] - b[None]) ** 2).sum(2) / (2 * 0.5 ** 2))
+
+    tried = rng.random((5000, points.shape[1]))
+    across = kernel(tried, points)
+    solved = np.linalg.solve(kernel(points, points) + 1e-2 * np.eye(len(points)), np.column_stack((scaled, across.T)))
+    spread = np.sqrt(np.maximum(1 - (across * solved[:, 1:].T).sum(1), 1e-12))
+    gain = scaled.min() - across @ solved[:, 0]
+    z = gain / spread
+    below = np.array([0.5 * (1 + math.erf(x / math.sqrt(2))) for x in z])
+    return tried[(gain * below + spread * np.exp(-z ** 2 / 2) / math.sqrt(2 * math.pi)).argmax()]
+
+
+def search(error_at, dimensions: int, first: int, more: int, no_gain: int, seed: int) -> None:
+    """Call ``error_at`` for ``first`` points spread evenly over the unit cube, then for up to ``more``
+    promising ones, until ``no_gain`` in a row bring no lower error."""
+    rng = np.random.default_rng(seed)
+    points = (np.column_stack([rng.permutation(first) for _ in range(dimensions)]) + rng.random((first, dimensions))) / first
+    errors = [error_at(p) for p in points]
+    best = first - 1
+    for i in range(first, first + more):
+        if i - best > no_gain:
+            break
+        points = np.vstack((points, next_point(points, np.array(errors), rng)))
+        errors.append(error_at(points[-1]))
+        if errors[-1] < min(errors[:-1]):
+            best = i
+
+
+def tune_hyperparameters(spark: SparkSession, tables_dir: str, v: int = 10, first: int = 20, more: int = 50, no_gain: int = 15,
+                         base: M.BoostingParams = M.BoostingParams(), parallelism: int = 10,
                          settings: ValuationSettings = DEFAULT) -> DataFrame:
     """Cross-validated search over boosted-tree settings on the training
-    split. Each trial is fitted once per fold (encoders included, so the
-    held-out fold never informs them); the held-out error after every tree
-    gives the fold's RMSE curve, and the trial's tree count is the one with
-    the lowest mean RMSE over folds. Fold fits run concurrently.
-
-    One row per trial: its settings, the best tree count, the mean RMSE
-    there, and whether it is the trial picked (lowest mean RMSE)."""
+    split: ``first`` seeded trials spread over ``TUNING_RANGES``, then up to
+    ``more`` where a lower error is expected. Each trial is fitted once per
+    fold (encoders included, so the held-out fold never informs them); the
+    held-out error after every tree gives the fold's RMSE curve, and the
+    trial's tree count is the one with the lowest mean RMSE over folds. Trees
+    are added until ``patience`` of them bring no gain. Fold fits run concurrently.
+
+    One row per trial: its settings, the trees grown, the best tree count, the
+    mean RMSE there, and whether it is the trial picked (lowest mean RMSE)."""
     rows = S.vfold(priced_rows(spark, tables_dir, settings).where(F.col("role") == "train"), v, SEED)
     frame = materialize(M.model_frame(rows, MODEL_KEYS + ["fold"]))
+    folds = [r[0] for r in frame.select("fold").distinct().orderBy("fold").collect()]
+    trials = []
 
-    def fold_curve(args):
-        params, fold = args
+    def fold_curve(params: M.BoostingParams, fold: int) -> np.ndarray:
         model = _fit_trees(frame.where(F.col("fold") != fold), params)
         held = PipelineModel(stages=model.stages[:-1]).transform(frame.where(F.col("fold") == fold))
-        n = held.count()
-        sq = np.array(M.gbt_stage(model).evaluateEachIteration(held, "squared"))
-        return params, fold, sq, n
+        return np.sqrt(M.gbt_stage(model).evaluateEachIteration(held, "squared"))
 
-    jobs = [(p, f) for p in grid for f in range(1, v + 1)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(fold_curve, jobs))
-    out = []
-    for i, params in enumerate(grid):
-        curves = [np.sqrt(sq) for p, _, sq, n in results if p is params and n > 0]
-        if not curves:
-            continue
-        mean = np.mean(np.stack(curves), axis=0)
-        best = int(np.argmin(mean))
-        out.append((i + 1, params.max_depth, float(params.step_size), params.min_instances_per_node,
-                    params.max_iter, best + 1, float(mean[best])))
-    schema = ("trial int, max_depth int, step_size double, min_instances_per_node int, max_trees int, "
-              "num_trees int, mean_rmse double")
-    df = spark.createDataFrame(out, schema)
-    best_rmse = min((r[-1] for r in out), default=None)
-    return df.withColumn("is_best", F.col("mean_rmse") == F.lit(best_rmse))
+        def error_at(point: np.ndarray) -> float:
+            params = tuning_params(point, base)
+            while True:
+                mean = np.mean(list(pool.map(lambda fold: fold_curve(params, fold), folds)), axis=0)
+                trees = M.best_iterations(mean.tolist(), params.patience)
+                if len(mean) - trees >= params.patience:
+                    break
+                params = replace(params, max_iter=2 * params.max_iter)
+            trials.append((len(trials) + 1, params.max_depth, params.step_size, params.min_instances_per_node, params.max_bins,
+                           params.min_info_gain, float(params.feature_subset_strategy), params.encoding_smoothing,
+                           len(mean), trees, float(mean[trees - 1])))
+            return trials[-1][-1]
+
+        if len(folds) > 1:
+            search(error_at, len(TUNING_RANGES), first, more, no_gain, base.seed)
+    schema = ("trial int, max_depth int, step_size double, min_instances_per_node int, max_bins int, min_info_gain double, "
+              "feature_share double, encoding_smoothing double, max_trees int, num_trees int, mean_rmse double")
+    best_rmse = min((t[-1] for t in trials), default=None)
+    return spark.createDataFrame(trials, schema).withColumn("is_best", F.col("mean_rmse") == F.lit(best_rmse))
 
 
 # -- Equity-penalised boosting ---------------------------------------------------
