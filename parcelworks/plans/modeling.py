@@ -527,7 +527,7 @@ def tune_hyperparameters(spark: SparkSession, tables_dir: str, v: int = 10, firs
 
 # -- Equity-penalised boosting ---------------------------------------------------
 
-def fit_equity_model(spark: SparkSession, tables_dir: str, penalty: float = 10.0, rounds: int = 30,
+def fit_equity_model(spark: SparkSession, tables_dir: str, penalty: float = 10.0, patience: int = 50,
                      step_size: float = 0.2, max_depth: int = 5, settings: ValuationSettings = DEFAULT) -> DataFrame:
     """Boosted regression trees on log price whose objective adds a penalty
     on the covariance between residual and log price:
@@ -540,30 +540,40 @@ def fit_equity_model(spark: SparkSession, tables_dir: str, penalty: float = 10.0
     regression tree to the negative gradient
     ``(y - F) - penalty * cov * (y - mean(y))`` and adds it with
     ``step_size``; the covariance is a global aggregate recomputed per round.
+    A seeded tenth of the training split is held out; boosting ends once
+    ``patience`` rounds bring no lower objective on it, and the trees up to
+    the best round count.
 
     Fitted on the training split and scored on the out-of-time test sales:
-    one row per test sale with the equity model's dollar prediction
-    (``penalty`` 0 gives plain least-squares boosting)."""
+    one row per test sale with the equity model's dollar prediction and the
+    number of trees in it (``penalty`` 0 gives plain least-squares boosting)."""
 
     rows = priced_rows(spark, tables_dir, settings)
-    frame = M.model_frame(rows, MODEL_KEYS + ["role"])
-    _, bins = _rows_and_bins(frame, M.BoostingParams().max_bins)
-    prep_model = Pipeline(stages=M.boosting_pipeline().getStages()[:-1]).fit(frame.where(F.col("role") == "train"))
-    data = materialize(prep_model.transform(frame).select(*MODEL_KEYS, "role", "features", M.LABEL))
-    train = data.where(F.col("role") == "train")
-    ybar = train.agg(F.avg(M.LABEL)).first()[0]
-    cur = materialize(data.withColumn("F", F.lit(float(ybar))))
-    y = F.col(M.LABEL)
-    for r in range(rounds):
-        tr = cur.where(F.col("role") == "train")
-        cov = tr.agg(F.avg((F.col("F") - y) * (y - F.lit(ybar)))).first()[0] or 0.0
+    train_rows, test_rows = (rows.where(F.col("role") == role) for role in ("train", "test"))
+    frame = _model_input(train_rows).withColumn("part", F.when(F.col("is_validation"), "held out").otherwise("train")).drop("is_validation")
+    frame = materialize(frame.unionByName(M.model_frame(test_rows, MODEL_KEYS).withColumn("part", F.lit("test"))))
+    n, bins = _rows_and_bins(frame, M.BoostingParams().max_bins)
+    prep_model = Pipeline(stages=M.boosting_pipeline().getStages()[:-1]).fit(frame.where(F.col("part") == "train"))
+    data = prep_model.transform(frame).select(*MODEL_KEYS, "part", "features", M.LABEL).coalesce(1 + n // ROWS_PER_FIT_TASK)
+    y, in_train = F.col(M.LABEL), F.col("part") == "train"
+    ybar = float(frame.where(in_train).agg(F.avg(M.LABEL)).first()[0])
+    cur = materialize(data.withColumns({"F": F.lit(ybar), "best": F.lit(ybar)}))
+    error = F.when(F.col("part") == "held out", F.col("F") - y)
+    objective = F.avg(error ** 2) / 2 + F.lit(penalty / 2) * F.covar_pop(error, y) ** 2
+    cov, lowest = cur.agg(F.avg(F.when(in_train, (F.col("F") - y) * (y - F.lit(ybar)))), objective).first()
+    r = trees = 0
+    while r - trees < patience:
         target = (y - F.col("F")) - F.lit(penalty * cov) * (y - F.lit(ybar))
         tree = DecisionTreeRegressor(featuresCol="features", labelCol="_g", maxDepth=max_depth, maxBins=bins,
-                                     minInstancesPerNode=8, seed=2026 + r).fit(tr.withColumn("_g", target))
-        cur = tree.transform(cur).withColumn("F", F.col("F") + F.lit(step_size) * F.col("prediction")) \
-            .drop("prediction")
-        if (r + 1) % 5 == 0:
+                                     minInstancesPerNode=8, seed=2026 + r).fit(cur.where(in_train).withColumn("_g", target))
+        cur = tree.transform(cur).withColumn("F", F.col("F") + F.lit(step_size) * F.col("prediction")).drop("prediction")
+        r += 1
+        if r % 5 == 0:
             cur = materialize(cur)
-    test = cur.where(F.col("role") == "test")
-    return test.select("meta_sale_document_num", "meta_pin", "meta_sale_price",
-                       F.exp("F").alias("pred_card_initial_fmv_equity"))
+        cov, now = cur.agg(F.avg(F.when(in_train, (F.col("F") - y) * (y - F.lit(ybar)))), objective).first()
+        if now is not None and now < lowest:
+            lowest, trees = now, r
+            cur = cur.withColumn("best", F.col("F"))
+    return cur.where(F.col("part") == "test").select(
+        "meta_sale_document_num", "meta_pin", "meta_sale_price", F.exp("best").alias("pred_card_initial_fmv_equity"),
+        F.lit(trees).alias("num_trees"))

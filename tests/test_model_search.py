@@ -28,3 +28,9 @@ def test_trials_grow_until_no_gain(spark, data_root):
     trials = modeling.tune_hyperparameters(spark, os.path.join(data_root, "sf0.001"), v=2, first=2, more=0, base=base).collect()
     assert len(trials) == 2 and sum(t["is_best"] for t in trials) == 1
     assert all(t["max_trees"] - t["num_trees"] >= 2 for t in trials)
+
+
+def test_equity_model_ends_by_its_held_out_objective(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    slow = modeling.fit_equity_model(spark, tables, patience=3, step_size=0.05).collect()
+    assert slow[0]["num_trees"] > 30 and all(r["pred_card_initial_fmv_equity"] > 0 for r in slow)
