@@ -91,7 +91,11 @@ def fit_index(vectors: DataFrame, sample_rows: int, codes: int, min_cosine: floa
 
 
 def block_links(min_cosine: float, kind: str):
-    """For vectors that visit a block of others: how many of them each links with, and one chain of links."""
+    """For vectors that visit a block of others: how many of them each links with, and one chain of links.
+
+    A pair counts for the visitor. It counts for the held vector too unless
+    that one visits the other's cell itself, where the two meet again.
+    """
     def links(group: pd.DataFrame) -> pd.DataFrame:
         held = group[group["held"]]
         visiting = group[~group["held"]]
@@ -105,8 +109,11 @@ def block_links(min_cosine: float, kind: str):
         if not near.any():
             return none
         counts = (near @ held["copies"].to_numpy(np.float64)).astype(np.int64)
+        cells = np.frombuffer(b"".join(held["seen"]), np.uint8).reshape(len(held), -1)
+        met_once = near & (np.unpackbits(cells, axis=1)[:, visiting["home"]] == 0).T
+        returned = (visiting["copies"].to_numpy(np.float64) @ met_once).astype(np.int64)
         linked, partners = near.any(1), near.any(0)
-        near, ids, others, counts = near[linked][:, partners], ids[linked], others[partners], counts[linked]
+        near, ids, others, counts, returned = near[linked][:, partners], ids[linked], others[partners], counts[linked], returned[partners]
         # The smallest id that links within the block lead to.
         mine, theirs, last = ids.copy(), others.copy(), None
         while last is None or (mine != last).any():
@@ -114,7 +121,7 @@ def block_links(min_cosine: float, kind: str):
             theirs = np.minimum(theirs, np.where(near, mine[:, None], np.iinfo(np.int64).max).min(0))
             mine = np.minimum(mine, np.where(near, theirs[None], np.iinfo(np.int64).max).min(1))
         return pd.DataFrame({"id": np.concatenate((ids, others)), "root": np.concatenate((mine, theirs)),
-                             "links": np.concatenate((counts, np.zeros(len(others), np.int64)))})[["id", "links", "root"]]
+                             "links": np.concatenate((counts, returned))})[["id", "links", "root"]]
     return links
 
 
@@ -166,14 +173,16 @@ def linked_vectors(distinct: DataFrame, min_cosine: float, target_recall: float,
                 units = unit(np.stack(batch["vector"].to_numpy()).astype(np.float64))
                 cells, distances = index.borders(units)
                 yield pd.DataFrame({"label": batch["label"], "id": batch["id"], "copies": batch["copies"], "cell": cells,
-                                    "visits": index.visits(distances), "data": [v.astype(kind).tobytes() for v in batch["vector"]]})
+                                    "visits": index.visits(distances),
+                                    "seen": [row.tobytes() for row in np.packbits(distances <= index.radius, axis=1)], "data": [v.astype(kind).tobytes() for v in batch["vector"]]})
 
     label = distinct.schema["label"].dataType.simpleString()
     kind = "<f4" if distinct.schema["vector"].dataType.elementType == T.FloatType() else "<f8"
-    indexed = store(distinct.mapInPandas(assign, f"label {label}, id long, copies long, cell int, visits array<int>, data binary"),
+    indexed = store(distinct.mapInPandas(assign, f"label {label}, id long, copies long, cell int, visits array<int>, seen binary, data binary"),
                     "embedding-index")
-    held = indexed.select("label", "cell", "id", "copies", "data")
-    visiting = indexed.select("label", F.explode("visits").alias("cell"), "id", "copies", "data")
+    held = indexed.select("label", "cell", F.col("cell").alias("home"), "seen", "id", "copies", "data")
+    visiting = indexed.select("label", F.explode("visits").alias("cell"), F.col("cell").alias("home"),
+                              F.lit(None).cast("binary").alias("seen"), "id", "copies", "data")
     # Blocks of bounded size: a cell's vectors and its visitors are both cut by hash, and every pair of cuts meets once.
     blocks = [F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias(n) for n in ("held_cuts", "visit_cuts")]
     cuts = store(held.groupBy("label", "cell").agg(blocks[0]).join(
@@ -183,7 +192,7 @@ def linked_vectors(distinct: DataFrame, min_cosine: float, target_recall: float,
         return (side.join(cuts, ["label", "cell"])
                 .withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-                .select("label", "cell", "held_cuts", "visit_cuts", F.lit(is_held).alias("held"), "id", "copies", "data"))
+                .select("label", "cell", "held_cuts", "visit_cuts", F.lit(is_held).alias("held"), "home", "seen", "id", "copies", "data"))
 
     met = dealt(held, "held_cuts", "visit_cuts", True).union(dealt(visiting, "visit_cuts", "held_cuts", False))
     return met.groupBy("label", "cell", "held_cuts", "visit_cuts").applyInPandas(

@@ -46,3 +46,20 @@ def test_links_and_components(spark):
     assert same >= 0.97 * len(rows)
     assert near_duplicate_vectors(table.where("false")).count() == 0
     assert near_duplicate_vectors(table.where("vec_id = 3")).collect()[0]["n_links"] == 0
+
+
+def test_a_link_counts_for_both_vectors(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for i in range(1500):
+        one, turn = rng.normal(size=(2, 16))
+        turn -= one * (turn @ one) / (one @ one)
+        two = 0.94 * one / np.linalg.norm(one) + np.sqrt(1 - 0.94 ** 2) * turn / np.linalg.norm(turn)
+        # The second vector of a pair stands for three equal rows.
+        rows += [(4 * i + j, v.tolist(), i) for j, v in enumerate((one, two, two, two))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    # A short search radius leaves many pairs that only one side finds.
+    got = {r["id"]: r for r in near_duplicate_vectors(table, target_recall=0.5).collect()}
+    linked = {i for i in range(1500) if got[4 * i + 1]["component_id"] == 4 * i}
+    assert 300 < len(linked) < 1500
+    assert all([got[4 * i + j]["n_links"] for j in range(4)] == ([3] * 4 if i in linked else [0, 2, 2, 2]) for i in range(1500))
