@@ -14,8 +14,10 @@ from parcelworks.llm.class_lm import fit_class_model, score_texts
 from parcelworks.llm.common import remainder, shared_path
 from parcelworks.llm.decontaminate import benchmark_hits, text_words
 from parcelworks.llm.embeddings import near_duplicate_vectors
+from parcelworks.llm.repeats import drop_repeated_passages
 from parcelworks.llm.sharding import assign_shards
 from parcelworks.llm.simhash import near_duplicate_groups
+from parcelworks.llm.source_audit import audit_sources
 from parcelworks.llm.token_counts import token_count, tokenizer_file
 from parcelworks.llm.token_records import read_token_records, write_token_records
 from parcelworks.llm.toxicity import fit_toxicity
@@ -134,3 +136,14 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of near duplicates of every embedding, its component and whether it is the one to keep."""
     found = near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
     return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the vocabularies of sources lie apart in each language, and the terms that set each source apart."""
+    return audit_sources(read_table(spark, sf_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document stand in passages that earlier documents have, and a digest of the rest."""
+    return drop_repeated_passages(read_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", F.col("n_words").cast("long"), F.col("n_removed").cast("long"), F.sha2("kept", 256).alias("kept_sha256"))
