@@ -10,14 +10,17 @@ The whole fitted pipeline is saved, so scoring replays the same encoding.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelworks.session import materialize
+
 NUMERIC_PREDICTORS = [
     "char_bldg_sf", "char_land_sf", "char_yrblt", "char_beds", "char_rooms", "char_fbath", "char_hbath", "char_frpl",
     "char_ncu", "char_recent_renovation", "loc_longitude", "loc_latitude", "loc_x_3435", "loc_y_3435",
@@ -60,8 +63,8 @@ def model_frame(df: DataFrame, keys: list[str], label: str | None = "meta_sale_p
 class BoostingParams:
     """Boosted-tree settings (Spark ML names)."""
 
-    # Trees to grow at first; more are grown until early stopping has had its rounds.
-    max_iter: int = 128
+    # Trees to grow at a time, until early stopping has had its rounds.
+    max_iter: int = 64
     step_size: float = 0.2
     max_depth: int = 5
     max_bins: int = 64
@@ -70,12 +73,23 @@ class BoostingParams:
     subsampling_rate: float = 0.8
     feature_subset_strategy: str = "all"
     patience: int = 50
+    # Share by which the squared error must fall for a tree to count as a gain.
+    min_gain: float = 0.002
     # Rows of prior weight pulling a rare level's mean towards the overall mean,
     # so a level seen once or twice does not hand its own price to the trees.
     encoding_smoothing: float = 5.0
     seed: int = 2026
 
 
+def boosted_trees(params: BoostingParams, label_col: str = LABEL) -> GBTRegressor:
+    return GBTRegressor(featuresCol="features", labelCol=label_col, predictionCol="prediction",
+                        maxIter=params.max_iter, stepSize=params.step_size, maxDepth=params.max_depth,
+                        maxBins=params.max_bins, minInstancesPerNode=params.min_instances_per_node,
+                        minInfoGain=params.min_info_gain, subsamplingRate=params.subsampling_rate,
+                        featureSubsetStrategy=params.feature_subset_strategy, seed=params.seed,
+                        leafCol="leaves")
+
+
 def boosting_pipeline(params: BoostingParams = BoostingParams(), label_col: str = LABEL) -> Pipeline:
     idx_cat = [f"{c}__idx" for c in CATEGORICAL_PREDICTORS]
     idx_enc = [f"{c}__idx" for c in ENCODED_PREDICTORS]
@@ -92,21 +106,16 @@ def boosting_pipeline(params: BoostingParams = BoostingParams(), label_col: str
         SQLTransformer(statement=f"SELECT *, {plain} FROM __THIS__"),
         VectorAssembler(inputCols=NUMERIC_PREDICTORS + idx_cat + te_num, outputCol="features"),
     ]
-    gbt = GBTRegressor(featuresCol="features", labelCol=label_col, predictionCol="prediction",
-                       maxIter=params.max_iter, stepSize=params.step_size, maxDepth=params.max_depth,
-                       maxBins=params.max_bins, minInstancesPerNode=params.min_instances_per_node,
-                       minInfoGain=params.min_info_gain, subsamplingRate=params.subsampling_rate,
-                       featureSubsetStrategy=params.feature_subset_strategy, seed=params.seed,
-                       leafCol="leaves")
-    return Pipeline(stages=stages + [gbt])
+    return Pipeline(stages=stages + [boosted_trees(params, label_col)])
 
 
-def best_iterations(errors: list[float], patience: int) -> int:
+def best_iterations(errors: list[float], patience: int, min_gain: float = 0.0) -> int:
     """Number of trees to keep: scanning validation errors in order, stop
-    once ``patience`` rounds pass without a new minimum; keep up to the best."""
+    once ``patience`` rounds pass without a gain; keep up to the last one. A
+    gain is a new minimum that is lower by more than the share ``min_gain``."""
     best, best_i = float("inf"), 0
     for i, e in enumerate(errors):
-        if e < best:
+        if e < best * (1 - min_gain):
             best, best_i = e, i
         elif i - best_i >= patience:
             break
@@ -117,6 +126,53 @@ def gbt_stage(model: PipelineModel):
     return model.stages[-1]
 
 
+def join_trees(trees: list[tuple], like: GBTRegressionModel) -> GBTRegressionModel:
+    """A model of fitted trees with their weights."""
+    gateway = SparkContext._active_spark_context._gateway
+    chosen = gateway.new_array(gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(trees))
+    weights = gateway.new_array(gateway.jvm.double, len(trees))
+    for i, (tree, weight) in enumerate(trees):
+        chosen[i], weights[i] = tree, float(weight)
+    joined = gateway.jvm.org.apache.spark.ml.regression.GBTRegressionModel(like.uid, chosen, weights, like.numFeatures)
+    return GBTRegressionModel(joined).setFeaturesCol("features").setPredictionCol("prediction").setLeafCol("leaves")
+
+
+@dataclass
+class Boosting:
+    """A tree model that grows block by block on rows with the columns ``features`` and ``LABEL``."""
+
+    data: DataFrame
+    params: BoostingParams
+    block: GBTRegressionModel | None = None
+    trees: list[tuple] = field(default_factory=list)
+
+    def __post_init__(self):
+        self.data = self.data.withColumn("_rest", F.col(LABEL))
+
+    def grow(self, fit_on: Column | None = None) -> None:
+        """Fit ``max_iter`` more trees to what the trees so far leave over, on the rows where ``fit_on`` holds."""
+        if self.block:
+            rest = self.block.transform(self.data).withColumn("_rest", F.col("_rest") - F.col("prediction"))
+            self.data = materialize(rest.select(*self.data.columns))
+        boosting = boosted_trees(replace(self.params, seed=self.params.seed + len(self.trees)), "_rest")
+        fitted = boosting.fit(self.data if fit_on is None else self.data.where(fit_on))
+        trees = list(zip(fitted._java_obj.trees(), fitted.treeWeights))
+        if self.trees:
+            # Spark takes the first tree of a fit in full. Here it is one of many and shrinks like the others,
+            # which are fitted to the gradient, twice the residual.
+            trees[0] = trees[0][0], 2 * self.params.step_size
+        self.block = join_trees(trees, fitted)
+        self.trees += trees
+
+    def errors(self, rows: Column) -> list[float]:
+        """Mean squared error on ``rows`` after each tree of the last block."""
+        return list(self.block.evaluateEachIteration(self.data.where(rows).withColumn("label", F.col("_rest")), "squared"))
+
+    def model(self, count: int) -> GBTRegressionModel:
+        """The first ``count`` trees."""
+        return join_trees(self.trees[:count], self.block)
+
+
 def linear_pipeline(numeric: list[str], onehot: list[str], encoded: list[str], label_col: str = LABEL) -> Pipeline:
     """Least squares on prepared predictors: one-hot categories without their
     most frequent level, beside numeric columns already imputed, winsorized,

@@ -5,21 +5,24 @@ shared tree leaves and per-sale tree weights.
 All of them read the refitted valuation pipeline (fitted on every training
 sale) and its saved tree table. Rows are scored batch by batch in
 ``mapInPandas``; the tree table is bounded by the model's settings and is the
-only thing shipped to tasks. Comparable sales never pair rows inside a key:
-each task holds a block of targets and streams the training sales' leaf
-table, in blocks, from the shared work folder, keeping only the best five
-per target.
+only thing shipped to tasks. Comparable sales never pair rows inside a key: each
+task holds some cards and reads, from the shared work folder, the blocks of
+training sales that may still hold a better match for one of them.
 """
 
 from __future__ import annotations
 
+import itertools
+from functools import lru_cache, reduce
+
 import numpy as np
 import pandas as pd
 import pyarrow.dataset as pads
 import pyarrow.fs as pafs
+from pyspark import TaskContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelworks.config import DEFAULT, ValuationSettings
@@ -27,14 +30,20 @@ from parcelworks.functions.joins import join_null_safe
 from parcelworks.functions.ranking import group_quantiles, with_group_rank
 from parcelworks.operators import models as M
 from parcelworks.operators import trees as TR
+from parcelworks.operators.extract import cards_of_year
 from parcelworks.operators.valuation import primary_order
 from parcelworks.plans import modeling
 from parcelworks.plans.ingest import build_assessment_universe
-from parcelworks.session import output_path
+from parcelworks.session import materialize, output_path
 from parcelworks.sources.tables import Tables
 
-# Training sales per block of the comparable-sale scan.
-SALE_BLOCK_ROWS = 4096
+# How trees are weighted when comparable sales are scored.
+WEIGHTINGS = ["unweighted", "prediction_variance", "error_reduction", "unweighted_with_error_reduction"]
+# Training sales that are stored, bounded and read together.
+SALES_A_BLOCK = 64
+# Blocks that a task keeps in memory, and cards it looks up at once.
+BLOCKS_HELD = 256
+TARGETS_AT_ONCE = 512
 
 
 def _fitted(spark: SparkSession, tables_dir: str, settings: ValuationSettings):
@@ -142,80 +151,118 @@ def feature_importance(spark: SparkSession, tables_dir: str, settings: Valuation
 
 # -- Comparable sales ---------------------------------------------------------
 
-def _leaf_rows(ens_b, feats: DataFrame, keys: list[str], key_types: str) -> DataFrame:
-    def leaves(batches):
-        e = ens_b.value
-        for b in batches:
-            if b.empty:
-                continue
-            L = TR.leaf_index(e, np.stack(b["x"].to_numpy()).astype(float)).astype(np.int32)
-            out = b[keys].copy()
-            out["leaves"] = list(L)
-            yield out
+def _leaf_rows(model: PipelineModel, frame: DataFrame, keys: list[str]) -> DataFrame:
+    """Key columns and the leaf that each tree puts the row in."""
+    return model.transform(frame).select(*keys, vector_to_array("leaves").cast("array<int>").alias("leaves"))
+
+
+def tree_weighting(rows: DataFrame, outputs: np.ndarray, f0: float, weighting: str):
+    """What turns leaves and log prices of sales into the weights of their trees, (1 or sales, trees)."""
+    trees = np.arange(len(outputs))
+    if weighting == "unweighted":
+        return lambda leaves, y: np.full((1, len(trees)), 1 / len(trees))
+    if weighting == "prediction_variance":
+        def steps(batches):
+            for b in batches:
+                if len(b):
+                    out = outputs[trees, np.stack(b["leaves"].to_numpy())]
+                    yield pd.DataFrame({"tree": np.tile(trees, len(out)), "step": out.reshape(-1)})
+
+        found = rows.select("leaves").mapInPandas(steps, "tree int, step double").groupBy("tree").agg(F.var_samp("step").alias("v")).toPandas()
+        variance = np.zeros(len(trees))
+        variance[found["tree"]] = found["v"].fillna(0.0)
+        shares = variance / (variance.sum() or 1.0)
+        return lambda leaves, y: shares[None]
+    if weighting not in ("error_reduction", "unweighted_with_error_reduction"):
+        raise ValueError(f"unknown weighting {weighting!r}; known are {', '.join(WEIGHTINGS)}")
+
+    def weights(leaves: np.ndarray, y: np.ndarray) -> np.ndarray:
+        shares = TR.error_reduction_weights(y, f0, outputs[trees, leaves])
+        if weighting == "error_reduction":
+            return shares
+        return (shares > 0) / np.maximum((shares > 0).sum(1, keepdims=True), 1)
+    return weights
+
+
+def _sale_blocks(spark: SparkSession, rows: DataFrame, weights, num_leaves: int) -> str:
+    """Write the training sales in blocks of similar leaves, each with its bounds; return the folder."""
+    # Sales that agree in the first trees, which explain most of the price, agree in many of the others.
+    def blocks(batches):
+        at, held = TaskContext.get().partitionId() << 32, None
+        for b in itertools.chain(batches, [None]):
+            held = b if held is None else held if b is None else pd.concat([held, b])
+            while held is not None and len(held) and (len(held) >= SALES_A_BLOCK or b is None):
+                part, held = held[:SALES_A_BLOCK], held[SALES_A_BLOCK:]
+                leaves = np.stack(part["leaves"].to_numpy()).astype(np.int32)
+                block = TR.SaleBlock(part["_r"].to_numpy(np.int64), leaves, weights(leaves, part[M.LABEL].to_numpy()))
+                yield pd.DataFrame({"block": [at], "places": [block.order.tobytes()], "leaves": [leaves.tobytes()],
+                                    "weights": [block.weights.tobytes()], "bounds": [block.bounds(num_leaves).astype(np.float64).tobytes()]})
+                at += 1
 
-    return feats.mapInPandas(leaves, f"{key_types}, leaves array<int>")
-
-
-def _sale_leaf_table(spark: SparkSession, ens_b, model: PipelineModel, rows: DataFrame) -> str:
-    """Write the training sales' leaves in (document, pin) order, cut into
-    numbered blocks, to the shared work folder; return its path."""
-    keys = ["meta_sale_document_num", "meta_pin"]
-    feats = _features(model, M.model_frame(rows, modeling.MODEL_KEYS), keys)
-    lv = _leaf_rows(ens_b, feats, keys, "meta_sale_document_num string, meta_pin string")
-    # Document numbers are fixed-width digits, so their value orders them.
-    ranked = with_group_rank(lv, [], [F.col("meta_sale_document_num"), F.col("meta_pin")],
-                             primary=F.coalesce(F.col("meta_sale_document_num").cast("double"), F.lit(0.0)),
-                             rank_col="_r")
-    ranked = ranked.withColumn("block", F.floor(F.col("_r") / SALE_BLOCK_ROWS).cast("long")).drop("_n")
     path = output_path(spark, "comp_sales", unique=True)
-    ranked.write.mode("overwrite").partitionBy("block").parquet(path)
+    (rows.orderBy("leaves", "_r").mapInPandas(blocks, "block long, places binary, leaves binary, weights binary, bounds binary")
+     .write.parquet(path))
     return path
 
 
-def _scan_blocks(path: str):
-    """Yield the written sale blocks in order as (first rank, leaves)."""
-    fs, root = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
-    infos = fs.get_file_info(pafs.FileSelector(root, recursive=False))
-    blocks = sorted((int(i.base_name.split("=", 1)[1]), i.path) for i in infos
-                    if i.type == pafs.FileType.Directory and i.base_name.startswith("block="))
-    for _, bpath in blocks:
-        tab = pads.dataset(bpath, filesystem=fs, format="parquet").to_table(["_r", "leaves"]).to_pandas().sort_values("_r")
-        yield int(tab["_r"].iloc[0]), np.stack(tab["leaves"].to_numpy()).astype(np.int32)
+def _block_reader(path: str, num_trees: int, num_leaves: int):
+    """The bounds of all written blocks, and a function that reads one block; the last few are kept."""
+    fs, root = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path.removeprefix("file:"))
+    blocks = pads.dataset(root, filesystem=fs, format="parquet")
+    index = blocks.to_table(["block", "bounds"])
+    ids = index["block"].to_numpy()
+    bounds = np.array([np.frombuffer(b.as_buffer()) for b in index["bounds"]]).reshape(len(ids), num_trees, num_leaves)
 
+    @lru_cache(BLOCKS_HELD)
+    def fetch(at: int) -> TR.SaleBlock:
+        row = blocks.to_table(["places", "leaves", "weights"], filter=pads.field("block") == int(ids[at])).to_pylist()[0]
+        return TR.SaleBlock(np.frombuffer(row["places"], np.int64), np.frombuffer(row["leaves"], np.int32).reshape(-1, num_trees),
+                            np.frombuffer(row["weights"]).reshape(-1, num_trees))
+    return bounds, fetch
 
-def comparable_sales(spark: SparkSession, tables_dir: str, k: int = 5,
-                     settings: ValuationSettings = DEFAULT) -> DataFrame:
-    """The ``k`` training sales sharing the most tree leaves (weight 1/T
-    per tree) with each data-year primary card; ties go to the smaller
-    document number, then pin. Tasks know sales by their position alone, and
-    only the winners get their keys."""
-    model, stage = _fitted(spark, tables_dir, settings)
-    ens = TR.load_ensemble(spark, stage)
-    ens_b = spark.sparkContext.broadcast(ens)
+
+def ranked_sales(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT) -> DataFrame:
+    """Training sales with their place by document number, then pin, which decides between equally good comparables."""
     rows = modeling.priced_rows(spark, tables_dir, settings)
-    sale_path = _sale_leaf_table(spark, ens_b, model, rows)
+    # Document numbers are fixed-width digits, so their value orders them.
+    return with_group_rank(rows, [], [F.col("meta_sale_document_num"), F.col("meta_pin")],
+                           primary=F.coalesce(F.col("meta_sale_document_num").try_cast("double"), F.lit(0.0)), rank_col="_r").drop("_n")
+
+
+def comparable_sales(spark: SparkSession, tables_dir: str, k: int = 5, settings: ValuationSettings = DEFAULT,
+                     weighting: str = "unweighted", primary_only: bool = True) -> DataFrame:
+    """The ``k`` training sales most alike to each data-year card by the tree
+    leaves they share, each leaf counting as much as ``weighting`` (one of
+    ``WEIGHTINGS``) gives its tree; ties go to the smaller document number,
+    then pin. Sales that share no leaf of weight are not listed.
+
+    Sales are stored in blocks with bounds of the scores they can reach. Each
+    task reads the bounds, then only the blocks that can still improve one of
+    its targets."""
+    model, stage = _fitted(spark, tables_dir, settings)
+    outputs = TR.leaf_outputs(TR.load_ensemble(spark, stage))
+    num_trees, num_leaves = outputs.shape
+    sales = materialize(ranked_sales(spark, tables_dir, settings))
+    rows = materialize(_leaf_rows(model, M.model_frame(sales, ["_r", "meta_sale_price"]), ["_r", M.LABEL]))
+    f0 = rows.agg(F.avg(M.LABEL)).first()[0]
+    path = _sale_blocks(spark, rows, tree_weighting(rows, outputs, f0, weighting), num_leaves)
     keys = ["meta_pin", "meta_card_num"]
-    tfeats = _features(model, M.model_frame(scoring_cards(spark, tables_dir, settings, primary_only=True),
-                                            keys, label=None), keys)
-    targets = _leaf_rows(ens_b, tfeats, keys, "meta_pin string, meta_card_num int")
-    n_trees = ens.num_trees
+    # Cards with like leaves need the same blocks.
+    targets = _leaf_rows(model, M.model_frame(scoring_cards(spark, tables_dir, settings, primary_only), keys, label=None), keys).orderBy("leaves")
 
     def score(batches):
-        for b in batches:
-            if b.empty:
-                continue
-            top = TR.SharedLeafTopK(np.stack(b["leaves"].to_numpy()).astype(np.int32), k)
-            for first, leaves in _scan_blocks(sale_path):
-                top.add(leaves, first)
-            r, c = np.nonzero(top.best_s > 0)
-            yield pd.DataFrame({
-                "meta_pin": b["meta_pin"].to_numpy()[r], "meta_card_num": b["meta_card_num"].to_numpy()[r],
-                "rank": (c + 1).astype(np.int32), "_r": top.best_i[r, c], "score": top.best_s[r, c] / float(n_trees)})
+        bounds, fetch = _block_reader(path, num_trees, num_leaves)
+        for batch in batches:
+            for start in range(0, len(batch), TARGETS_AT_ONCE):
+                b = batch[start:start + TARGETS_AT_ONCE]
+                best, place = TR.most_alike(np.stack(b["leaves"].to_numpy()).astype(np.int32), bounds, fetch, k)
+                r, c = np.nonzero(best > 0)
+                yield pd.DataFrame({"meta_pin": b["meta_pin"].to_numpy()[r], "meta_card_num": b["meta_card_num"].to_numpy()[r],
+                                    "rank": (c + 1).astype(np.int32), "_r": place[r, c], "score": best[r, c]})
 
     found = targets.mapInPandas(score, "meta_pin string, meta_card_num int, rank int, _r long, score double")
-    sales = spark.read.schema("_r long, meta_sale_document_num string, meta_pin string").parquet(sale_path).select(
-        "_r", F.col("meta_sale_document_num").alias("comp_document_num"), F.col("meta_pin").alias("comp_pin"))
-    return found.join(sales, "_r").select("meta_pin", "meta_card_num", "rank", "comp_document_num", "comp_pin", "score")
+    names = sales.select("_r", F.col("meta_sale_document_num").alias("comp_document_num"), F.col("meta_pin").alias("comp_pin"))
+    return found.join(names, "_r").select("meta_pin", "meta_card_num", "rank", "comp_document_num", "comp_pin", "score")
 
 
 def find_comparable_sales(spark: SparkSession, tables_dir: str, run_id: str = "comps", k: int = 5,
@@ -235,9 +282,13 @@ def find_comparable_sales(spark: SparkSession, tables_dir: str, run_id: str = "c
 def spread_comps(comps: DataFrame, k: int = 5) -> DataFrame:
     """One row per card with its comparable sales side by side: columns
     ``comp_pin_1`` to ``comp_pin_k`` and the same for document numbers and
-    scores. Empty slots are null."""
-    slots = [F.max(F.when(F.col("rank") == i, F.col(c))).alias(f"{c}_{i}" if c != "score" else f"comp_score_{i}")
-             for i in range(1, k + 1) for c in ("comp_pin", "comp_document_num", "score")]
+    scores. Empty slots are null, with score 0."""
+    def slot(i: int, column: str) -> Column:
+        return F.max(F.when(F.col("rank") == i, F.col(column)))
+
+    slots = [c for i in range(1, k + 1) for c in (
+        slot(i, "comp_pin").alias(f"comp_pin_{i}"), slot(i, "comp_document_num").alias(f"comp_document_num_{i}"),
+        F.coalesce(slot(i, "score"), F.lit(0.0)).alias(f"comp_score_{i}"))]
     return comps.groupBy("meta_pin", "meta_card_num").agg(*slots)
 
 
@@ -247,6 +298,23 @@ def comparable_sales_side_by_side(spark: SparkSession, tables_dir: str, k: int =
     return spread_comps(find_comparable_sales(spark, tables_dir, k=k, settings=settings), k)
 
 
+def comparable_sales_wide(spark: SparkSession, tables_dir: str, run_id: str = "comps", k: int = 5, out_path: str | None = None,
+                          settings: ValuationSettings = DEFAULT) -> DataFrame:
+    """Every data-year card with its comparable sales in one row, written
+    partitioned by year and run and read back for this run. Cards of parcels
+    with two or three cards carry those of the primary card."""
+    cards = cards_of_year(Tables(spark, tables_dir).parcel_cards, settings.data_year_str, []).select("meta_pin", "meta_card_num")
+    none = cards.select("*", F.lit(0).alias("rank"), F.lit(None).cast("string").alias("comp_document_num"),
+                        F.lit(None).cast("string").alias("comp_pin"), F.lit(0.0).alias("score"))
+    found = comparable_sales(spark, tables_dir, k, settings, primary_only=False)
+    wide = spread_comps(found.join(cards, ["meta_pin", "meta_card_num"], "left_semi").union(none), k)
+    path = out_path or output_path(spark, "comps_wide", unique=True)
+    (wide.withColumns({"meta_year": F.lit(settings.data_year_str), "run_id": F.lit(run_id)}).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("meta_year", "run_id").parquet(path))
+    back = spark.read.schema(f"{wide.schema.simpleString()[7:-1].replace(':', ' ')}, meta_year string, run_id string").parquet(path)
+    return back.where((F.col("meta_year") == settings.data_year_str) & (F.col("run_id") == run_id)).select(*wide.columns)
+
+
 def comp_score_summary(spark: SparkSession, tables_dir: str, k: int = 5,
                        settings: ValuationSettings = DEFAULT) -> DataFrame:
     """Mean comparable-sale score per target card (empty slots count 0),
@@ -264,25 +332,46 @@ def error_reduction_tree_weights(spark: SparkSession, tables_dir: str,
     """Per training sale and tree, the share of the sale's total error
     reduction that the tree achieves (negative steps count 0)."""
     model, stage = _fitted(spark, tables_dir, settings)
-    ens_b = spark.sparkContext.broadcast(TR.load_ensemble(spark, stage))
-    rows = modeling.priced_rows(spark, tables_dir, settings)
-    frame = M.model_frame(rows, modeling.MODEL_KEYS)
-    f0 = frame.agg(F.avg(M.LABEL)).first()[0]
+    outputs = TR.leaf_outputs(TR.load_ensemble(spark, stage))
     keys = ["meta_sale_document_num", "meta_pin", M.LABEL]
-    feats = _features(model, frame, keys)
+    rows = _leaf_rows(model, M.model_frame(modeling.priced_rows(spark, tables_dir, settings), modeling.MODEL_KEYS), keys)
+    weigh = tree_weighting(rows, outputs, rows.agg(F.avg(M.LABEL)).first()[0], "error_reduction")
 
     def weights(batches):
-        e = ens_b.value
         for b in batches:
             if b.empty:
                 continue
-            X = np.stack(b["x"].to_numpy()).astype(float)
-            steps = e.value[TR.leaf_index(e, X)] * e.weights[None, :]
-            w = TR.error_reduction_weights(b[M.LABEL].to_numpy(), f0, steps)
+            w = weigh(np.stack(b["leaves"].to_numpy()), b[M.LABEL].to_numpy())
             n, t = w.shape
             yield pd.DataFrame({
                 "meta_sale_document_num": np.repeat(b["meta_sale_document_num"].to_numpy(), t),
                 "meta_pin": np.repeat(b["meta_pin"].to_numpy(), t),
                 "tree": np.tile(np.arange(1, t + 1, dtype=np.int32), n), "weight": w.reshape(-1)})
 
-    return feats.mapInPandas(weights, "meta_sale_document_num string, meta_pin string, tree int, weight double")
+    return rows.mapInPandas(weights, "meta_sale_document_num string, meta_pin string, tree int, weight double")
+
+
+def compare_comp_weightings(spark: SparkSession, tables_dir: str, k: int = 5, settings: ValuationSettings = DEFAULT) -> DataFrame:
+    """What each way to weight trees does to the comparable sales found: how
+    many, how alike, how many of them equal weights find too, and how far their
+    prices lie from the estimates of the cards."""
+    model, _ = _fitted(spark, tables_dir, settings)
+    keys = ["meta_pin", "meta_card_num"]
+    cards = M.model_frame(scoring_cards(spark, tables_dir, settings, primary_only=True), keys, label=None)
+    estimates = materialize(model.transform(cards).select(*keys, F.exp("prediction").alias("estimate")))
+    targets = estimates.count()
+    prices = modeling.priced_rows(spark, tables_dir, settings).select(
+        F.col("meta_sale_document_num").alias("comp_document_num"), F.col("meta_pin").alias("comp_pin"), "meta_sale_price")
+    sale = [*keys, "comp_document_num", "comp_pin"]
+    found = {w: materialize(comparable_sales(spark, tables_dir, k, settings, w)) for w in WEIGHTINGS}
+    plain = found["unweighted"].select(*sale, F.lit(True).alias("same"))
+    every = reduce(DataFrame.union, [c.select(F.lit(w).alias("algorithm"), *sale, "score") for w, c in found.items()])
+    gap = F.abs(F.col("meta_sale_price") - F.col("estimate")) / F.col("estimate")
+    rows = materialize(every.join(plain, sale, "left").join(prices, ["comp_document_num", "comp_pin"]).join(estimates, keys).select(
+        "algorithm", "score", F.coalesce("same", F.lit(False)).cast("int").alias("same"), gap.alias("gap")))
+    sums = rows.groupBy("algorithm").agg(F.count(F.lit(1)).alias("num_comp"), F.avg("score").alias("mean_score"), (100 * F.avg("same")).alias("pct_same"))
+    medians = group_quantiles(rows, ["algorithm"], "gap", {"median_abs_gap": 0.5})
+    known = spark.createDataFrame([(w,) for w in WEIGHTINGS], "algorithm string")
+    return known.join(sums, "algorithm", "left").join(medians, "algorithm", "left").select(
+        "algorithm", F.lit(targets).cast("long").alias("num_target"), F.coalesce("num_comp", F.lit(0)).alias("num_comp"),
+        "mean_score", "pct_same", "median_abs_gap")

@@ -17,8 +17,7 @@ import numpy as np
 import pyarrow.fs as pafs
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.config import DEFAULT, ValuationSettings
@@ -26,7 +25,6 @@ from parcelworks.operators import cleaning as C
 from parcelworks.operators import models as M
 from parcelworks.operators import preprocessing as P
 from parcelworks.operators import sampling as S
-from parcelworks.operators import trees as TR
 from parcelworks.operators.extract import cards_of_year
 from parcelworks.plans.ingest import TRAINING_SALES_CTES, training_sales
 from parcelworks.session import materialize, output_path
@@ -261,14 +259,6 @@ def _finished(path: str) -> bool:
     return fs.get_file_info(f"{root}/_SUCCESS").type != pafs.FileType.NotFound
 
 
-def _fit_or_load(path: str, fit) -> PipelineModel:
-    if path not in _FITTED:
-        if not _finished(f"{path}/metadata"):
-            fit().write().overwrite().save(path)
-        _FITTED[path] = PipelineModel.load(path)
-    return _FITTED[path]
-
-
 def stage_table(spark: SparkSession, tables_dir: str, name: str, build, *choices) -> DataFrame:
     """A stage output written once per application to the shared work
     folder and read back by every later job that needs it, as long as inputs
@@ -309,62 +299,61 @@ def _fit_trees(frame: DataFrame, params: M.BoostingParams) -> PipelineModel:
     return M.boosting_pipeline(replace(params, max_bins=bins)).fit(frame.coalesce(1 + rows // ROWS_PER_FIT_TASK))
 
 
-def test_model(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT,
-               params: M.BoostingParams = M.BoostingParams()) -> tuple[PipelineModel, int, str]:
-    """The tree pipeline fitted on the training split, the tree count that
-    early stopping chooses on a held-out tenth, and where the pipeline is saved.
-
-    Spark's trees cannot wait for ``patience`` rounds without gain, so
-    ``max_iter`` trees are grown, and twice as many as long as the rounds after
-    the best one are too few for the rule."""
-    rows = priced_rows(spark, tables_dir, settings).where(F.col("role") == "train")
-    frame = None
-    while True:
-        path = valuation_model_path(spark, tables_dir, "test", settings, params)
-        count_path = path + "_trees"
-        if not (_finished(count_path) and _finished(f"{path}/metadata")):
-            frame = frame or materialize(_model_input(rows))
-            model = _fit_or_load(path, lambda: _fit_trees(frame.where(~F.col("is_validation")), params))
-            feats = PipelineModel(stages=model.stages[:-1]).transform(frame.where(F.col("is_validation")))
-            errors = list(M.gbt_stage(model).evaluateEachIteration(feats, "squared"))
-            counts = [(M.best_iterations(errors, params.patience), len(errors))]
-            spark.createDataFrame(counts, "trees int, grown int").write.mode("overwrite").parquet(count_path)
-        trees, grown = spark.read.parquet(count_path).first()
-        if grown - trees >= params.patience:
-            return _fit_or_load(path, None), trees, path
-        params = replace(params, max_iter=2 * params.max_iter)
+def _prepared(frame: DataFrame, fit_on: Column, params: M.BoostingParams) -> tuple[PipelineModel, M.Boosting]:
+    """Encoders fitted on some rows, and a tree model yet to grow on all of them, stored in as few tasks as they allow."""
+    rows, bins = _rows_and_bins(frame, params.max_bins)
+    encoders = Pipeline(stages=M.boosting_pipeline(params).getStages()[:-1]).fit(frame.where(fit_on))
+    data = encoders.transform(frame).select("features", M.LABEL, "is_validation").coalesce(1 + rows // ROWS_PER_FIT_TASK)
+    return encoders, M.Boosting(materialize(data), replace(params, max_bins=bins))
+
+
+def fit_valuation_models(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT,
+                         params: M.BoostingParams = M.BoostingParams()) -> tuple[str, str]:
+    """Fit and save the two valuation pipelines, unless they are; returns their paths.
+
+    The first learns from the train side of the split without a held-out tenth,
+    the second from all modelling sales. Both grow block by block, at the same
+    time, until ``patience`` trees bring the first no gain on the held-out rows;
+    both keep the trees up to its best count."""
+    paths = [valuation_model_path(spark, tables_dir, which, settings, params) for which in ("test", "final")]
+    if all(_finished(f"{p}/metadata") for p in paths):
+        return paths
+    rows = priced_rows(spark, tables_dir, settings)
+    every = F.lit(True)
+    split = materialize(_model_input(rows.where(F.col("role") == "train")))
+    whole = materialize(M.model_frame(rows, MODEL_KEYS).withColumn("is_validation", F.lit(False)))
+    with ThreadPoolExecutor(2) as pool:
+        parts = list(pool.map(lambda of: _prepared(*of, params), [(split, ~F.col("is_validation")), (whole, every)]))
+        errors: list[float] = []
+        trees = 0
+        while len(errors) - trees < params.patience:
+            list(pool.map(lambda part: part[1].grow(~F.col("is_validation")), parts))
+            errors += parts[0][1].errors(F.col("is_validation"))
+            trees = M.best_iterations(errors, params.patience, params.min_gain)
+    for path, (encoders, boosting) in zip(paths, parts):
+        PipelineModel(stages=[*encoders.stages, boosting.model(trees)]).write().overwrite().save(path)
+    return paths
 
 
 def valuation_model(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT,
-                    params: M.BoostingParams = M.BoostingParams()) -> PipelineModel:
-    """The tree pipeline refitted on all training sales, used for valuation,
-    with the tree count early stopping chose for the held-out fit."""
-    _, trees, _ = test_model(spark, tables_dir, settings, params)
-    path = valuation_model_path(spark, tables_dir, "final", settings, params)
-    rows = priced_rows(spark, tables_dir, settings)
-    return _fit_or_load(path, lambda: _fit_trees(materialize(M.model_frame(rows, MODEL_KEYS)), replace(params, max_iter=trees)))
+                    params: M.BoostingParams = M.BoostingParams(), which: str = "final") -> PipelineModel:
+    """The tree pipeline fitted on all modelling sales, used for valuation; ``which`` = "test" is the one that knows no test sale."""
+    fit_valuation_models(spark, tables_dir, settings, params)
+    path = valuation_model_path(spark, tables_dir, which, settings, params)
+    if path not in _FITTED:
+        _FITTED[path] = PipelineModel.load(path)
+    return _FITTED[path]
 
 
 def estimated_sales(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT,
                     params: M.BoostingParams = M.BoostingParams()) -> DataFrame:
     """Every modelling sale with its ``role`` and the ``estimate`` in dollars
-    of the trees fitted on the train side, cut at the count that early
-    stopping chose and summed from the saved tree table."""
+    of the trees fitted on the train side."""
     def build() -> DataFrame:
-        model, n, path = test_model(spark, tables_dir, settings, params)
-        shipped = spark.sparkContext.broadcast(TR.truncate(TR.load_ensemble(spark, TR.ensemble_stage_path(path, model)), n))
         keys = ["role", *MODEL_KEYS]
         frame = M.model_frame(priced_rows(spark, tables_dir, settings), keys)
-        feats = PipelineModel(stages=model.stages[:-1]).transform(frame).select(*keys, vector_to_array("features").alias("x"))
-
-        def score(batches):
-            for b in batches:
-                if len(b):
-                    raw = TR.raw_output(shipped.value, np.stack(b["x"].to_numpy()).astype(float))
-                    yield b[keys].assign(estimate=np.exp(raw))
-
-        return feats.mapInPandas(score, "role string, meta_sale_document_num string, meta_pin string, meta_sale_date date, "
-                                        "meta_sale_price double, estimate double")
+        return valuation_model(spark, tables_dir, settings, params, "test").transform(frame).select(
+            *keys, F.exp("prediction").alias("estimate"))
     return stage_table(spark, tables_dir, "estimated_sales", build, settings, params)
 
 
@@ -374,9 +363,7 @@ def train_valuation_model(spark: SparkSession, tables_dir: str, settings: Valuat
     sales (early stopping on a random tenth of those), save the fitted
     pipeline with its category encoding, refit on all training sales for
     valuation, and score the out-of-time test sales in dollars."""
-    scored = estimated_sales(spark, tables_dir, settings, params)
-    valuation_model(spark, tables_dir, settings, params)
-    return scored.where(F.col("role") == "test").select(
+    return estimated_sales(spark, tables_dir, settings, params).where(F.col("role") == "test").select(
         "meta_sale_document_num", "meta_pin", "meta_sale_price", F.col("estimate").alias("pred_card_initial_fmv"))
 
 

@@ -1,11 +1,15 @@
-"""Comparable sales against a plain count of shared leaves, and which
+"""Comparable sales against plain scores of shared leaves, and which
 predictors count as nearly constant."""
 
 from __future__ import annotations
 
 import os
+import statistics
+import tempfile
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -13,37 +17,103 @@ from parcelworks.operators import models as M
 from parcelworks.operators import trees as TR
 from parcelworks.operators.preprocessing import near_constant
 from parcelworks.plans import explain, modeling
+from parcelworks.sources.tables import read_table
 
 
-def test_comps_share_the_most_leaves(spark, data_root, scratch_dir, monkeypatch):
-    tables = os.path.join(data_root, "sf0.001")
+KEYS = ["meta_pin", "meta_card_num"]
+
+
+@pytest.fixture(scope="module")
+def small_model(spark, data_root):
+    """A few shallow trees on the sales of the smallest tables, in place of the valuation model."""
+    tables, folder = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="parcelworks-trees-")
     sales = M.model_frame(modeling.priced_rows(spark, tables), modeling.MODEL_KEYS)
-    M.boosting_pipeline(M.BoostingParams(max_iter=4, max_depth=3)).fit(sales).write().overwrite().save(scratch_dir)
-    model = PipelineModel.load(scratch_dir)
-    monkeypatch.setattr(explain, "_fitted", lambda *_: (model, TR.ensemble_stage_path(scratch_dir, model)))
-    monkeypatch.setattr(explain, "SALE_BLOCK_ROWS", 7)
-    found = explain.find_comparable_sales(spark, tables)
-
-    leaf = model.stages[-1].getLeafCol()
-    known = sorted((r["meta_sale_document_num"], r["meta_pin"], tuple(r[leaf])) for r in model.transform(sales).collect())
-    leaves = np.array([k[2] for k in known])
-    keys = ["meta_pin", "meta_card_num"]
-    cards = M.model_frame(explain.scoring_cards(spark, tables, primary_only=True), keys, label=None)
-    want = {}
+    M.boosting_pipeline(M.BoostingParams(max_iter=4, max_depth=3)).fit(sales).write().overwrite().save(folder)
+    model = PipelineModel.load(folder)
+    patch = pytest.MonkeyPatch()
+    patch.setattr(explain, "_fitted", lambda *_: (model, TR.ensemble_stage_path(folder, model)))
+    patch.setattr(explain, "SALES_A_BLOCK", 7)
+    yield tables, model, sales
+    patch.undo()
+
+
+def plain_weights(rows, outputs, weighting):
+    """Weights of the trees for every sale, by loops."""
+    steps = [[outputs[t][leaf] for t, leaf in enumerate(r["leaves"])] for r in rows]
+    trees, prices = range(len(outputs)), [r[M.LABEL] for r in rows]
+    if weighting == "unweighted":
+        return [[1 / len(outputs)] * len(outputs)] * len(rows)
+    if weighting == "prediction_variance":
+        spread = [statistics.variance([s[t] for s in steps]) for t in trees]
+        return [[v / sum(spread) for v in spread]] * len(rows)
+    out = []
+    for y, s in zip(prices, steps):
+        at, gains = statistics.fmean(prices), []
+        for t in trees:
+            after = sum(s[:t + 1])
+            gains.append(max(abs(y - at) - abs(y - after), 0))
+            at = after
+        if weighting != "error_reduction":
+            gains = [float(g > 0) for g in gains]
+        out.append([g / (sum(gains) or 1) for g in gains])
+    return out
+
+
+@pytest.mark.parametrize("weighting", explain.WEIGHTINGS)
+def test_comps_have_the_highest_scores(spark, small_model, weighting):
+    tables, model, sales = small_model
+    rows = sorted(model.transform(sales).collect(), key=lambda r: (r["meta_sale_document_num"], r["meta_pin"]))
+    rows = [r.asDict() | {"leaves": [int(x) for x in r["leaves"]]} for r in rows]
+    outputs = TR.leaf_outputs(TR.load_ensemble(spark, explain._fitted()[1]))
+    weights = plain_weights(rows, outputs, weighting)
+    cards = M.model_frame(explain.scoring_cards(spark, tables, primary_only=True), KEYS, label=None)
+    found = {}
+    for r in explain.comparable_sales(spark, tables, weighting=weighting).collect():
+        found.setdefault((r["meta_pin"], r["meta_card_num"]), {})[r["rank"]] = r
+    place = {(r["meta_sale_document_num"], r["meta_pin"]): i for i, r in enumerate(rows)}
     for card in model.transform(cards).collect():
-        shared = (leaves == np.array(card[leaf])).sum(1)
-        best = [i for i in np.argsort(-shared, kind="stable")[:5] if shared[i] > 0]
-        for rank, i in enumerate(best, 1):
-            want[card["meta_pin"], card["meta_card_num"], rank] = (*known[i][:2], shared[i] / leaves.shape[1])
-    got = {tuple(r)[:3]: tuple(r)[3:] for r in found.collect()}
-    assert want and got == want
+        scores = [sum(w for a, b, w in zip(card["leaves"], r["leaves"], weights[i]) if a == b) for i, r in enumerate(rows)]
+        got = found.get((card["meta_pin"], card["meta_card_num"]), {})
+        best = [s for s in sorted(scores, reverse=True)[:5] if s > 0]
+        assert list(sorted(got)) == list(range(1, len(best) + 1))
+        assert np.allclose([got[i]["score"] for i in sorted(got)], best)
+        at = [place[got[i]["comp_document_num"], got[i]["comp_pin"]] for i in sorted(got)]
+        assert len(set(at)) == len(at) and np.allclose([scores[i] for i in at], best)
+        if weighting == "unweighted":
+            assert at == sorted(range(len(rows)), key=lambda i: (-round(scores[i] * 4), i))[:len(at)]
+
+
+def test_weightings_compared(spark, small_model):
+    tables = small_model[0]
+    rows = {r["algorithm"]: r for r in explain.compare_comp_weightings(spark, tables).collect()}
+    assert list(rows) and set(rows) == set(explain.WEIGHTINGS) and rows["unweighted"]["pct_same"] == 100
+    cards = explain.scoring_cards(spark, tables, primary_only=True).count()
+    for r in rows.values():
+        assert r["num_target"] == cards and 0 < r["num_comp"] <= 5 * cards
+        assert 0 < r["mean_score"] <= 1 and 0 <= r["pct_same"] <= 100 and r["median_abs_gap"] > 0
+
+
+def test_wide_table_has_every_card_with_its_own_or_its_primary_cards_comps(spark, small_model):
+    tables = small_model[0]
+    rows = {(r["meta_pin"], r["meta_card_num"]): tuple(r)[2:] for r in explain.comparable_sales_wide(spark, tables).collect()}
+    cards = read_table(spark, tables, "parcel_cards").where("meta_year = '2025'").select(*KEYS).distinct().collect()
+    assert sorted(rows) == sorted(map(tuple, cards))
+    narrow = {}
+    for r in explain.find_comparable_sales(spark, tables).collect():
+        narrow.setdefault((r["meta_pin"], r["meta_card_num"]), {})[r["rank"]] = (r["comp_pin"], r["comp_document_num"], r["score"])
+    size = Counter(c["meta_pin"] for c in cards)
+    assert max(size.values()) > 1
+    for (pin, card), comps in narrow.items():
+        want = tuple(v for i in range(1, 6) for v in comps.get(i, (None, None, 0.0)))
+        for other in [c for p, c in rows if p == pin and (c == card or size[pin] <= 3)]:
+            assert rows[pin, other] == want
 
 
-def test_comps_side_by_side_leave_empty_slots_null(spark):
+def test_comps_side_by_side_leave_empty_slots_without_score(spark):
     comps = spark.createDataFrame([("a", 1, 1, "d1", "p1", 0.5), ("a", 1, 2, "d2", "p2", 0.25), ("b", 1, 1, "d1", "p1", 1.0)],
                                   "meta_pin string, meta_card_num int, rank int, comp_document_num string, comp_pin string, score double")
     rows = [tuple(r) for r in explain.spread_comps(comps, 2).orderBy("meta_pin").collect()]
-    assert rows == [("a", 1, "p1", "d1", 0.5, "p2", "d2", 0.25), ("b", 1, "p1", "d1", 1.0, None, None, None)]
+    assert rows == [("a", 1, "p1", "d1", 0.5, "p2", "d2", 0.25), ("b", 1, "p1", "d1", 1.0, None, None, 0.0)]
 
 
 def test_nearly_constant_predictors(spark):

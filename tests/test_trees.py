@@ -1,18 +1,18 @@
 """Tree-ensemble operators on a small boosted-tree model fitted here: the
-numpy evaluator matches Spark's predictions, contributions add up exactly,
-importance shares sum to one, the shared-leaf top-k matches brute force and
+outputs of its leaves add up to Spark's predictions, contributions add up exactly,
+importance shares sum to one, the most alike sales match brute force and
 the error-reduction weights follow their definition."""
 
 from __future__ import annotations
 
-import os
-
 import numpy as np
 import pytest
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import functions as F
 
+from parcelworks.operators import models as M
 from parcelworks.operators import trees as TR
 
 
@@ -30,15 +30,16 @@ def fitted(spark, tmp_path_factory):
     model = GBTRegressor(labelCol="y", maxIter=6, maxDepth=3, stepSize=0.3, seed=1).fit(df)
     path = str(tmp_path_factory.mktemp("gbt"))
     model.write().overwrite().save(path)
-    pdf = model.transform(df).select(vector_to_array("features").alias("x"), "prediction", "y").toPandas()
+    pdf = model.setLeafCol("leaves").transform(df).select(
+        vector_to_array("features").alias("x"), vector_to_array("leaves").alias("leaves"), "prediction", "y").toPandas()
     X = np.stack(pdf["x"].to_numpy())
-    return path, model, X, pdf["prediction"].to_numpy(), pdf["y"].to_numpy()
+    return path, (model, df, np.stack(pdf["leaves"].to_numpy()).astype(int)), X, pdf["prediction"].to_numpy(), pdf["y"].to_numpy()
 
 
-def test_evaluator_matches_spark(spark, fitted):
-    path, _, X, pred, _ = fitted
-    ens = TR.load_ensemble(spark, path)
-    assert np.allclose(TR.raw_output(ens, X), pred, rtol=1e-12, atol=1e-12)
+def test_leaf_outputs_add_up_to_predictions(spark, fitted):
+    path, (_, _, leaves), _, pred, _ = fitted
+    outputs = TR.leaf_outputs(TR.load_ensemble(spark, path))
+    assert np.allclose(outputs[np.arange(len(outputs)), leaves].sum(1), pred, rtol=1e-12, atol=1e-12)
 
 
 def test_contributions_add_up(spark, fitted):
@@ -96,19 +97,54 @@ def test_feature_importance_shares(spark, fitted):
     assert out.set_index("feature").loc["a", "gain_share"] > 0
 
 
-def test_shared_leaf_top_k_matches_brute_force():
+def brute_force(targets, sales, weights, k):
+    out = []
+    for x in targets:
+        scores = [sum(w for a, b, w in zip(x, y, weights[i % len(weights)]) if a == b) for i, y in enumerate(sales)]
+        best = sorted(range(len(sales)), key=lambda i: (-scores[i], i))[:k]
+        out.append([(i, scores[i]) if scores[i] > 0 else (-1, 0) for i in best] + [(-1, 0)] * (k - len(best)))
+    return out
+
+
+def most_alike(targets, sales, weights, k, size, order=None):
+    """``TR.most_alike`` over blocks of ``size`` sales; also how many blocks it read."""
+    targets, sales, weights = np.array(targets), np.array(sales), np.array(weights, float)
+    order = np.arange(len(sales)) if order is None else order
+    blocks = [TR.SaleBlock(at, sales[at], weights[at] if len(weights) > 1 else weights)
+              for at in (order[i:i + size] for i in range(0, len(order), size))]
+    bounds = np.array([b.bounds(1 + max(sales.max(), targets.max())) for b in blocks])
+    read = []
+    best, place = TR.most_alike(targets, bounds, lambda b: read.append(b) or blocks[b], k)
+    return [list(zip(p, s)) for p, s in zip(place.tolist(), best.tolist())], len(read)
+
+
+def same(got, want):
+    return [[p for p, _ in g] for g in got] == [[p for p, _ in w] for w in want] and np.allclose(
+        [[s for _, s in g] for g in got], [[s for _, s in w] for w in want])
+
+
+@pytest.mark.parametrize("size", [1, 2, 100])
+def test_most_alike_sales_of_small_cases(size):
+    third = [[1 / 3] * 3]
+    # Weights decide between sales that share equally many leaves, and earlier sales come first among equals.
+    cases = [([[1, 1, 1]], [[1, 1, 0]] * 3, [[0.5, 0.3, 0.2], [0.3, 0.2, 0.5], [0.2, 0.1, 0.7]], 3),
+             ([[1, 1, 1]], [[1, 1, 0]] * 3, [[0.2, 0.1, 0.7], [0.3, 0.2, 0.5], [0.5, 0.3, 0.2]], 2),
+             ([[1, 1, 1]], [[1, 1, 1]] * 3, third, 2), ([[1, 1, 1], [2, 2, 2]], [[1, 1, 1], [1, 1, 2], [1, 2, 2], [2, 2, 2]], third, 4),
+             ([[1, 1, 1]], [[1, 1, 0], [1, 0, 0], [0, 0, 0]], [[0.5, 0.3, 0.2]], 3), ([[3, 3, 3]], [[1, 1, 1]], [[0.0, 0.0, 0.0]], 1)]
+    for targets, sales, weights, k in cases:
+        assert same(most_alike(targets, sales, weights, k, size)[0], brute_force(targets, sales, weights, k))
+
+
+def test_most_alike_sales_match_brute_force_and_skip_blocks():
     rng = np.random.default_rng(3)
-    targets = rng.integers(0, 4, size=(50, 8)).astype(np.int32)
-    sales = rng.integers(0, 4, size=(333, 8)).astype(np.int32)
-    top = TR.SharedLeafTopK(targets, 5)
-    for start in range(0, len(sales), 100):
-        top.add(sales[start:start + 100], start, target_block=16)
-    counts = (targets[:, None, :] == sales[None, :, :]).sum(axis=2)
-    for r in range(len(targets)):
-        order = sorted(range(len(sales)), key=lambda j: (-counts[r, j], j))[:5]
-        order = [j for j in order if counts[r, j] > 0]
-        assert list(top.best_i[r][: len(order)]) == order
-        assert list(top.best_s[r][: len(order)]) == [counts[r, j] for j in order]
+    kinds = rng.integers(0, 8, size=(12, 30))
+    sales, targets = (np.where(rng.random((n, 30)) < 0.2, rng.integers(0, 8, (n, 30)), kinds[rng.integers(0, 12, n)]) for n in (400, 60))
+    order = np.lexsort(sales.T[::-1])
+    each = rng.random((400, 30)) * (rng.random((400, 30)) < 0.7)
+    for weights in (np.full((1, 30), 1 / 30), rng.random((1, 30)), each / each.sum(1, keepdims=True)):
+        got, _ = most_alike(targets, sales, weights, 5, 16, order)
+        assert same(got, brute_force(targets.tolist(), sales.tolist(), weights.tolist(), 5))
+    assert most_alike(targets[:1], sales, np.full((1, 30), 1 / 30), 5, 16, order)[1] < 400 / 16 / 2
 
 
 def test_error_reduction_weights_example():
@@ -119,10 +155,30 @@ def test_error_reduction_weights_example():
     assert np.allclose(zero, 0.0)
 
 
-def test_truncate_keeps_leading_trees(spark, fitted):
-    path, _, X, _, _ = fitted
-    ens = TR.load_ensemble(spark, path)
-    two = TR.truncate(ens, 2)
-    leaves = TR.leaf_index(ens, X)
-    assert np.allclose(TR.raw_output(two, X), ens.value[leaves[:, :2]] @ ens.weights[:2])
-    assert os.path.isdir(path)
+def test_joined_trees_predict_as_their_weighted_sum(spark, fitted, tmp_path):
+    _, (model, df, _), _, pred, _ = fitted
+    trees = list(zip(model._java_obj.trees(), model.treeWeights))
+    M.join_trees(trees, model).write().save(str(tmp_path / "joined"))
+    whole = GBTRegressionModel.load(str(tmp_path / "joined")).transform(df).toPandas()
+    assert np.allclose(whole["prediction"], pred) and len(whole["leaves"][0]) == 6
+    two = M.join_trees(trees[:2], model).transform(df).toPandas()["prediction"]
+    rest = M.join_trees(trees[2:], model).transform(df).toPandas()["prediction"]
+    assert np.allclose(two + rest, pred)
+
+
+def test_growing_in_blocks_lowers_the_error(spark, fitted):
+    _, (_, df, _), _, _, y = fitted
+    growing = M.Boosting(df.select("features", df["y"].alias(M.LABEL)), M.BoostingParams(max_iter=4, max_depth=2))
+    errors = []
+    for _ in range(3):
+        growing.grow()
+        errors += growing.errors(F.lit(True))
+    assert len(errors) == 12 and errors[11] < errors[7] < errors[3]
+    for count in (3, 9, 12):
+        pred = growing.model(count).transform(df).toPandas()["prediction"]
+        assert np.isclose(((pred - y) ** 2).mean(), errors[count - 1])
+
+
+def test_small_gains_do_not_count():
+    assert M.best_iterations([4, 3, 2.999, 2.998, 2.997], 2, 0.01) == 2
+    assert M.best_iterations([4, 3, 2.999, 2.998, 2.997], 2) == 5
