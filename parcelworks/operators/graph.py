@@ -128,15 +128,16 @@ def townhome_match_edges(cards: DataFrame) -> DataFrame:
 def complex_ids(pins: DataFrame, components: DataFrame) -> DataFrame:
     """Split components into complexes by building area.
 
-    ``pins`` has ``meta_pin`` and ``char_bldg_sf`` (of the pin's lowest
-    card); ``components`` has ``v`` and ``component``. Within a component,
-    b = floor(area / 25) and subgroup = floor((b - min b) / 2); a null area
+    ``pins`` has ``meta_pin``, ``char_bldg_sf`` (of the pin's lowest card) and
+    ``smallest_sf`` (over all its cards); ``components`` has ``v`` and ``component``. Within a component,
+    b = floor(area / 25) and subgroup = floor((b - min b) / 2), the smallest b
+    taken over all cards; a null area
     is its own subgroup. The complex id is the smallest pin of the
     (component, subgroup), and ``complex_size`` counts its pins.
     """
     j = pins.join(components.withColumnRenamed("v", "meta_pin"), "meta_pin")
     j = j.withColumn("_b", F.floor(F.col("char_bldg_sf") / CHAIN_STEP))
-    mins = j.groupBy("component").agg(F.min("_b").alias("_bmin"))
+    mins = j.groupBy("component").agg(F.min(F.floor(F.col("smallest_sf") / CHAIN_STEP)).alias("_bmin"))
     j = j.join(mins, "component")
     sub = F.when(F.col("_b").isNotNull(), F.floor((F.col("_b") - F.col("_bmin")) / 2).cast("string")) \
         .otherwise(F.concat(F.lit("pin:"), F.col("meta_pin")))

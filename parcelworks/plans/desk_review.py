@@ -10,7 +10,8 @@ from parcelworks.config import DEFAULT, ValuationSettings
 from parcelworks.functions.joins import join_null_safe
 from parcelworks.functions.ranking import group_quantiles
 from parcelworks.operators.extract import cards_of_year, sum_all_or_null
-from parcelworks.operators.valuation import primary_order
+from parcelworks.operators.valuation import collapse_parcel, land_line_area, primary_order
+from parcelworks.plans import complexes, sales, valuation
 from parcelworks.plans.assessment import value_parcels
 from parcelworks.plans.explain import find_comparable_sales
 from parcelworks.session import output_path
@@ -18,6 +19,7 @@ from parcelworks.sources.sinks import write_table
 from parcelworks.sources.tables import Tables
 
 CARD = ["meta_pin", "meta_card_num"]
+PARCEL_VALUES = ["pred_pin_initial_fmv", "pred_pin_final_fmv", "pred_pin_final_fmv_land", "pred_pin_final_fmv_bldg"]
 
 # Labels of the codes in building records.
 LABELS = {
@@ -58,8 +60,7 @@ def parcel_places(t: Tables, settings: ValuationSettings = DEFAULT) -> DataFrame
 
 def parcel_values(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT) -> DataFrame:
     """The valuation's parcel columns, one row per parcel."""
-    return value_parcels(spark, tables_dir, settings=settings).select(
-        "meta_pin", "pred_pin_initial_fmv", "pred_pin_final_fmv", "pred_pin_final_fmv_land", "pred_pin_final_fmv_bldg").distinct()
+    return value_parcels(spark, tables_dir, settings=settings).select("meta_pin", *PARCEL_VALUES).distinct()
 
 
 def value_change_bands(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT) -> DataFrame:
@@ -88,10 +89,11 @@ def audit_predicted_values(spark: SparkSession, tables_dir: str, out_path: str |
     undefined are written under ``out_path``."""
     t = Tables(spark, tables_dir)
     valued = value_parcels(spark, tables_dir, settings=settings)
+    of_pins = valued.select("meta_pin", *PARCEL_VALUES).distinct()
     cards = cards_of_year(t.parcel_cards, settings.data_year_str, []).select(*CARD).join(
         valued.select(*CARD, "pred_card_initial_fmv", F.col("pred_card_final_fmv_bldg").alias("pred_card_final_fmv")), CARD, "left")
     pins = parcel_places(t, settings).select("meta_pin", "meta_township_code").join(
-        parcel_values(spark, tables_dir, settings), "meta_pin", "left")
+        of_pins, "meta_pin", "left")
     land, total = F.col("pred_pin_final_fmv_land"), F.col("pred_pin_final_fmv")
     write_table(pins.where((land == 0) | F.try_divide(land, total).isNull()).select(
         "meta_pin", "meta_township_code", land, total), out_path or output_path(spark, "land_share_audit", unique=True))
@@ -142,3 +144,56 @@ def desk_review_cards(spark: SparkSession, tables_dir: str, out_path: str | None
     path = out_path or output_path(spark, "desk_review_cards", unique=True)
     out.write.mode("overwrite").partitionBy("meta_township_code").parquet(path)
     return spark.read.schema(out.schema).parquet(path).select(*out.columns)
+
+
+def desk_review_parcels(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                        settings: ValuationSettings = DEFAULT) -> DataFrame:
+    """Every data-year parcel's new values beside its prior ones, its latest
+    sales, its change and warning flags; written split by township."""
+    out = review_parcels(spark, tables_dir, parcel_values(spark, tables_dir, settings), settings)
+    path = out_path or output_path(spark, "desk_review_parcels", unique=True)
+    out.write.mode("overwrite").partitionBy("meta_township_code").parquet(path)
+    return spark.read.schema(out.schema).parquet(path).select(*out.columns)
+
+
+def review_parcels(spark: SparkSession, tables_dir: str, values: DataFrame, settings: ValuationSettings = DEFAULT) -> DataFrame:
+    """The review table for given values (``meta_pin, pred_pin_final_fmv,
+    pred_pin_final_fmv_land``). Vacant land is valued from its area instead.
+    A flag is null where what it compares is unknown."""
+    t = Tables(spark, tables_dir)
+    traits = ["meta_township_code", "meta_class", "meta_nbhd_code"]
+    cards = cards_of_year(t.parcel_cards, settings.data_year_str, [
+        *traits, "char_bldg_sf", "meta_certified_tot", "meta_2yr_pri_board_tot"])
+    pins = cards.groupBy("meta_pin").agg(
+        F.max_by(F.struct(*traits), primary_order()).alias("_c"), (F.count(F.lit(1)) > 1).alias("flag_multicard"),
+        (sum_all_or_null("meta_certified_tot") * 10).alias("prior_near_tot"),
+        (sum_all_or_null("meta_2yr_pri_board_tot") * 10).alias("prior_far_tot")).select("*", "_c.*").drop("_c")
+    vacant = valuation.value_vacant_land(spark, tables_dir, settings)
+    land, total = F.col("pred_pin_final_fmv_land"), F.col("pred_pin_final_fmv")
+    every = vacant.select("meta_pin", land, total).union(
+        values.join(vacant, "meta_pin", "left_anti").select("meta_pin", land, total))
+    outlier = F.col("sv_is_outlier")
+    recent = sales.recent_sales_wide(spark, tables_dir, settings=settings, fields={
+        "date": "sale_date", "price": "sale_price", "document_num": "doc_no",
+        "outlier_reason": F.when(outlier, F.col("sv_outlier_reason")).when(~outlier, F.lit(""))})
+    whole = cards_of_year(t.parcel_cards, settings.data_year_str)
+    flags = [
+        valuation.review_flags(spark, tables_dir, settings).select("meta_pin", "flag_proration_sum", "flag_prior_top_decile"),
+        complexes.tieback_cycle_flags(spark, tables_dir, settings),
+        collapse_parcel(whole, settings.multi_family_classes).select("meta_pin", "flag_missing_traits"),
+        land_line_area(t.land_lines, settings.data_year_str).select("meta_pin", F.col("ind_pin_is_multiland").alias("flag_multiland")),
+        valuation.recent_permit_flags(spark, tables_dir, settings=settings).select("meta_pin", F.col("has_recent_permit").alias("flag_recent_permit"))]
+    out = pins.join(every, "meta_pin", "left").join(recent, "meta_pin", "left")
+    for flag in flags:
+        out = out.join(flag, "meta_pin", "left")
+    change = total - F.col("prior_near_tot")
+    out = out.withColumns({"pred_pin_final_fmv_bldg": total - land, "change_nom": change, "change_pct": F.try_divide(change, F.col("prior_near_tot"))})
+    out = out.withColumns({
+        "flag_up_50": F.col("change_pct") > 0.5, "flag_down_5": F.col("change_pct") < -0.05, "flag_unchanged": F.abs("change_nom") <= 100,
+        "flag_land_capped": land * 2 == total,
+        **{f: F.coalesce(f, F.lit(False)) for f in ("flag_tieback_cycle", "flag_missing_traits", "flag_multiland", "flag_recent_permit")}})
+    return out.select(
+        "meta_township_code", "meta_pin", "meta_class", "meta_nbhd_code", land, "pred_pin_final_fmv_bldg", total, "prior_near_tot", "prior_far_tot",
+        "change_nom", "change_pct", *[f"sale_recent_{i}_{c}" for i in (1, 2) for c in ("date", "price", "document_num", "outlier_reason")],
+        *[f"flag_{f}" for f in ("multicard", "up_50", "down_5", "unchanged", "land_capped", "proration_sum", "prior_top_decile", "tieback_cycle",
+                                "missing_traits", "multiland", "recent_permit")])

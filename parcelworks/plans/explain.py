@@ -83,31 +83,28 @@ def scoring_cards(spark: SparkSession, tables_dir: str, settings: ValuationSetti
     return cards.join(src.drop("_nc", "_sum", "_primary"), ["meta_pin", "_src"]).drop("_src")
 
 
-def _contribution_rows(spark: SparkSession, tables_dir: str, settings: ValuationSettings) -> DataFrame:
+def card_contributions(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT) -> DataFrame:
+    """Exact contributions (log-price units) of all predictors to the value of
+    every data-year card, one column each, and the ``baseline`` that all
+    cards share. A card's columns sum to the model's output for it."""
     model, stage = _fitted(spark, tables_dir, settings)
     ens = TR.load_ensemble(spark, stage)
     paths, baseline = TR.leaf_paths(ens)
-    shipped = spark.sparkContext.broadcast((ens, paths, baseline))
+    shipped = spark.sparkContext.broadcast((ens, paths))
     names = M.predictor_names()
     keys = ["meta_pin", "meta_card_num"]
     feats = _features(model, M.model_frame(scoring_cards(spark, tables_dir, settings), keys, label=None), keys)
 
     def explain(batches):
-        e, p, base = shipped.value
+        e, p = shipped.value
         for b in batches:
             if b.empty:
                 continue
-            X = np.stack(b["x"].to_numpy()).astype(float)
-            phi = TR.contributions(e, p, X)
-            n, m = phi.shape
-            yield pd.DataFrame({
-                "meta_pin": np.repeat(b["meta_pin"].to_numpy(), m + 1),
-                "meta_card_num": np.repeat(b["meta_card_num"].to_numpy(), m + 1).astype(np.int32),
-                "feature": np.tile(np.array(names + ["baseline"], dtype=object), n),
-                "shap": np.concatenate([phi, np.full((n, 1), base)], axis=1).reshape(-1),
-            })
+            phi = TR.contributions(e, p, np.stack(b["x"].to_numpy()).astype(float))
+            yield pd.concat([b[keys].reset_index(drop=True), pd.DataFrame(phi, columns=names)], axis=1)
 
-    return feats.mapInPandas(explain, "meta_pin string, meta_card_num int, feature string, shap double")
+    columns = "".join(f", {n} double" for n in names)
+    return feats.mapInPandas(explain, f"meta_pin string, meta_card_num int{columns}").withColumn("baseline", F.lit(float(baseline)))
 
 
 def explain_values_shap(spark: SparkSession, tables_dir: str, out_path: str | None = None,
@@ -116,7 +113,9 @@ def explain_values_shap(spark: SparkSession, tables_dir: str, out_path: str | No
     valuation model for every data-year card, plus a 'baseline' row; a card's
     rows sum to the model's output for it. Written as Parquet and read back."""
     path = out_path or output_path(spark, "shap", unique=True)
-    _contribution_rows(spark, tables_dir, settings).write.mode("overwrite").parquet(path)
+    keys = ["meta_pin", "meta_card_num"]
+    card_contributions(spark, tables_dir, settings).unpivot(
+        keys, [*M.predictor_names(), "baseline"], "feature", "shap").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -319,20 +319,35 @@ def fit_valuation_models(spark: SparkSession, tables_dir: str, settings: Valuati
     if all(_finished(f"{p}/metadata") for p in paths):
         return paths
     rows = priced_rows(spark, tables_dir, settings)
-    every = F.lit(True)
-    split = materialize(_model_input(rows.where(F.col("role") == "train")))
-    whole = materialize(M.model_frame(rows, MODEL_KEYS).withColumn("is_validation", F.lit(False)))
-    with ThreadPoolExecutor(2) as pool:
-        parts = list(pool.map(lambda of: _prepared(*of, params), [(split, ~F.col("is_validation")), (whole, every)]))
+    split = _model_input(rows.where(F.col("role") == "train"))
+    whole = M.model_frame(rows, MODEL_KEYS).withColumn("is_validation", F.lit(False))
+    for path, model in zip(paths, _grown_pipelines([split, whole], params)):
+        model.write().overwrite().save(path)
+    return paths
+
+
+def _grown_pipelines(frames: list[DataFrame], params: M.BoostingParams) -> list[PipelineModel]:
+    """Pipelines fitted at the same time on the rows of each frame that aren't held out; those of the first tell when to stop."""
+    with ThreadPoolExecutor(len(frames)) as pool:
+        parts = list(pool.map(lambda frame: _prepared(materialize(frame), ~F.col("is_validation"), params), frames))
         errors: list[float] = []
         trees = 0
         while len(errors) - trees < params.patience:
             list(pool.map(lambda part: part[1].grow(~F.col("is_validation")), parts))
             errors += parts[0][1].errors(F.col("is_validation"))
             trees = M.best_iterations(errors, params.patience, params.min_gain)
-    for path, (encoders, boosting) in zip(paths, parts):
-        PipelineModel(stages=[*encoders.stages, boosting.model(trees)]).write().overwrite().save(path)
-    return paths
+    return [PipelineModel(stages=[*encoders.stages, boosting.model(trees)]) for encoders, boosting in parts]
+
+
+def model_without(spark: SparkSession, tables_dir: str, feature: str, settings: ValuationSettings = DEFAULT,
+                  params: M.BoostingParams = M.BoostingParams()) -> PipelineModel:
+    """The pipeline fitted on the train side as if no sale had a value of one predictor."""
+    if feature not in M.predictor_names():
+        raise ValueError(f"{feature!r} is not a predictor; those are {', '.join(M.predictor_names())}")
+    rows = _model_input(priced_rows(spark, tables_dir, settings).where(F.col("role") == "train"))
+    # No tree can split on a column of equal values.
+    same = F.lit(M.MISSING_NUMBER if feature in M.NUMERIC_PREDICTORS else M.MISSING_LEVEL)
+    return _grown_pipelines([rows.withColumn(feature, same)], params)[0]
 
 
 def valuation_model(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT,

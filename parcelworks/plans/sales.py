@@ -74,21 +74,21 @@ RECENT_FIELDS = {"date": "sale_date", "price": "sale_price", "document_num": "do
 
 
 def recent_sales_wide(spark: SparkSession, tables_dir: str, n: int = 2,
-                      settings: ValuationSettings = DEFAULT) -> DataFrame:
+                      settings: ValuationSettings = DEFAULT, fields: dict[str, str | F.Column] = RECENT_FIELDS) -> DataFrame:
     """Each parcel's ``n`` most recent extracted sales, outliers included, as
-    ``sale_recent_{i}_{date,price,document_num,is_outlier}`` columns.
+    ``sale_recent_{i}_{date,price,document_num,is_outlier}`` columns, or those of other ``fields``.
 
     The per-parcel top-n filter on ``row_number`` is planned as a group limit
     that runs before the shuffle as well as after it.
     """
     s = extract_sales(Tables(spark, tables_dir).sale_records, settings,
-                      ["sale_date", "sale_price", "sv_is_outlier"])
+                      ["sale_date", "sale_price", "sv_is_outlier", "sv_outlier_reason"])
     w = Window.partitionBy("meta_pin").orderBy(F.col("sale_date").desc(), F.col("doc_no").desc())
     top = s.withColumn("_i", F.row_number().over(w)).where(F.col("_i") <= n)
     aggs = []
     for i in range(1, n + 1):
-        for name, col in RECENT_FIELDS.items():
-            aggs.append(F.max(F.when(F.col("_i") == i, F.col(col))).alias(f"sale_recent_{i}_{name}"))
+        for name, value in fields.items():
+            aggs.append(F.max(F.when(F.col("_i") == i, F.col(value) if isinstance(value, str) else value)).alias(f"sale_recent_{i}_{name}"))
     return top.groupBy("meta_pin").agg(*aggs)
 
 

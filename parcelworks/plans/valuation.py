@@ -147,9 +147,9 @@ def review_flags(spark: SparkSession, tables_dir: str, settings: ValuationSettin
     p = p.join(prior, "meta_pin", "left")
     p90 = group_quantiles(p, ["meta_township_code"], "prior", {"_p90": 0.9})
     p = join_null_safe(p, p90, ["meta_township_code"], "left")
-    rates = (p.where(F.col("meta_tieback_key_pin").isNotNull())
-             .groupBy("meta_tieback_key_pin").agg(F.sum("meta_tieback_proration_rate").alias("_rs")))
-    p = p.join(rates, "meta_tieback_key_pin", "left")
+    tied = p.where(F.col("meta_tieback_key_pin").isNotNull()).select("meta_pin", "meta_tieback_key_pin", "meta_tieback_proration_rate")
+    rates = tied.groupBy("meta_tieback_key_pin").agg(F.sum("meta_tieback_proration_rate").alias("_rs"))
+    p = p.join(tied.join(rates, "meta_tieback_key_pin").select("meta_pin", "_rs"), "meta_pin", "left")
     new, prior_c = F.col("pred_pin_initial_fmv"), F.col("prior")
     return p.select(
         "meta_pin",
