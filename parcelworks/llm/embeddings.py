@@ -33,6 +33,8 @@ BLOCK_ROWS = 1024
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
+    # Scaled first, so that the squares of very small or large numbers stay in range.
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -75,9 +77,12 @@ def fit_index(vectors: DataFrame, sample_rows: int, codes: int, min_cosine: floa
     """
     sample = store(vectors.orderBy(F.xxhash64("id")).limit(sample_rows).select("vector"), "embedding-sample")
     raw = unit(np.stack(sample.toPandas()["vector"].to_numpy()).astype(np.float64))
-    cut = raw.shape[1] // 2
+    cut = max(1, raw.shape[1] // 2)
     books = [raw[:, :cut], raw[:, cut:]] if len(raw) <= codes else []
     for half in (slice(0, cut), slice(cut, None)) if not books else ():
+        if not raw[:, half].size:
+            books.append(np.zeros((1, 0)))
+            continue
         rows = sample.sparkSession.createDataFrame([(row,) for row in raw[:, half].tolist()], "half array<double>")
         model = KMeans(k=codes, seed=1, maxIter=10).fit(rows.select(array_to_vector("half").alias("features")))
         books.append(np.array(model.clusterCenters()))
@@ -140,7 +145,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     """
     rows = store(vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"),
                                 F.col(vector_col).alias("vector")), "embedding-rows")
-    sound = (F.col("label").isNotNull() & (F.size("vector") > 1) & F.col("id").isNotNull()
+    sound = (F.col("label").isNotNull() & (F.size("vector") > 0) & F.col("id").isNotNull()
              & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
              & F.exists("vector", lambda x: x != 0))
     distinct = store(rows.where(sound).groupBy("label", "vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))

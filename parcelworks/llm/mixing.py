@@ -10,7 +10,9 @@ last pass, the documents that fit at the front of a seeded order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelworks.functions.joins import join_null_safe
@@ -45,33 +47,46 @@ def leaf_budgets(supply: DataFrame, levels: list[str], weights: dict[tuple, floa
     a path from the root, as a tuple, to its weight among its siblings; paths
     that it does not name weigh 1.
     """
-    given = F.lit(float(budget))
+    heaviness = [level_weight(levels[:depth], weights) for depth in range(1, len(levels) + 1)]
+    # A branch can only take what leaves without a weight of 0 on their path can.
+    usable = F.when(F.least(*heaviness, F.lit(1.0)) > 0, F.col("tokens")).otherwise(0)
     parents = None
-    for depth in range(1, len(levels) + 1):
+    for depth, weight in enumerate(heaviness, 1):
         path = levels[:depth]
-        nodes = supply.groupBy(*path).agg((F.sum("tokens") * max_epochs).cast("double").alias("capacity"))
-        weight = F.lit(1.0)
-        for key, value in weights.items():
-            if len(key) == depth:
-                here = F.lit(True)
-                for column, name in zip(path, key):
-                    here = here & F.col(column).eqNullSafe(F.lit(name))
-                weight = F.when(here, float(value)).otherwise(weight)
-        nodes = nodes.withColumn("weight", weight)
+        nodes = supply.groupBy(*path).agg((F.sum(usable) * max_epochs).cast("double").alias("capacity")).withColumn("weight", weight)
         if parents is None:
-            nodes = nodes.withColumn("budget", given)
+            nodes = nodes.withColumn("budget", F.lit(float(budget)))
         else:
             nodes = join_null_safe(nodes, parents.select(*path[:-1], "budget"), path[:-1])
         parents = share_budget(nodes, path[:-1])
     return join_null_safe(supply, parents.select(*levels, "budget"), levels)
 
 
-def mix_sources(docs: DataFrame, levels: list[str], weights: dict[tuple, float], budget_share: float = 1.0,
+def level_weight(path: list[str], weights: dict[tuple, float]) -> Column:
+    """The weight of a row's branch at the last level of ``path``."""
+    weight = F.lit(1.0)
+    for key, value in weights.items():
+        if len(key) == len(path):
+            here = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(name)) for c, name in zip(path, key)])
+            weight = F.when(here, float(value)).otherwise(weight)
+    return weight
+
+
+def reachable_budget(supply: DataFrame, levels: list[str], weights: dict[tuple, float], max_epochs: int) -> float:
+    """The largest budget at which all branches of the first level still reach their weights."""
+    branches = supply.groupBy(levels[0]).agg(F.sum("tokens").alias("tokens")).withColumn(
+        "weight", level_weight(levels[:1], weights)).where("weight > 0 AND tokens > 0")
+    per_weight, total = branches.agg(F.min(F.col("tokens") / F.col("weight")), F.sum("weight")).first()
+    return (per_weight or 0.0) * (total or 0.0) * max_epochs
+
+
+def mix_sources(docs: DataFrame, levels: list[str], weights: dict[tuple, float], budget_share: float | None = 1.0,
                 max_epochs: int = 4, seed: int = 0, id_col: str = "id", tokens_col: str = "tokens") -> DataFrame:
     """Which documents to read, and how often, to reach the target weights.
 
     ``docs`` has an id, its number of tokens and the tree's ``levels``. The
-    budget is ``budget_share`` of all tokens, and no document is read more
+    budget is ``budget_share`` of all tokens, or without a share the largest at
+    which the branches of the first level reach their weights. No document is read more
     than ``max_epochs`` times. Returns one row per document and epoch in which
     it is read: ``id, levels, tokens, epoch``. Rows that share id and leaf are
     one document; null levels are branches of their own; documents without
@@ -82,7 +97,8 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[tuple, float],
                  .agg(F.sum(F.coalesce(F.col(tokens_col), F.lit(0))).cast("long").alias("tokens")), "mix-documents")
     supply = rows.groupBy(*levels).agg(F.sum("tokens").alias("tokens"))
     total = supply.agg(F.sum("tokens")).first()[0] or 0
-    budgets = store(leaf_budgets(supply, levels, weights, total * budget_share, max_epochs)
+    budget = reachable_budget(supply, levels, weights, max_epochs) if budget_share is None else total * budget_share
+    budgets = store(leaf_budgets(supply, levels, weights, budget, max_epochs)
                     .withColumn("full", F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(0))
                     .withColumn("rest", F.col("budget") - F.col("full") * F.col("tokens"))
                     .select(*levels, "full", "rest"), "mix-budgets")

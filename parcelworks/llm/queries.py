@@ -83,7 +83,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     held = F.col("record_type") == "response"
 
     def page(column: str):
-        return F.substring_index(column, ":", -1).cast("long")
+        # Pages without an id have an empty one in the archive.
+        return F.substring_index(column, ":", -1).try_cast("long")
 
     return records.select(
         page("record_id").alias("page_id"),

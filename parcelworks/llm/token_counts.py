@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.llm.common import small_batches
 
-MERGED_AT_MOST = 300_000
+MERGED_AT_MOST = 100_000
 CHARS_AT_ONCE = 1 << 20
 
 # White space, letters and numbers up to U+024F, as the tokenizers' split pattern sees them.
@@ -124,8 +124,9 @@ class TokenCounter:
 
 
 @lru_cache(maxsize=1)
-def _counter(spec: str) -> TokenCounter:
-    return TokenCounter(spec)
+def worker_state(kind: type, spec: str):
+    """What a worker keeps between its tasks: one counter or encoder, with the pre-tokens it knows."""
+    return kind(spec)
 
 
 def token_count(spark: SparkSession, text: Column, path: str) -> Column:
@@ -155,7 +156,7 @@ def token_count(spark: SparkSession, text: Column, path: str) -> Column:
 
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = _counter(spec.value)
+        counter = worker_state(TokenCounter, spec.value)
         for texts in batches:
             yield pd.Series([counter.count(t) if t else 0 for t in texts], dtype="int64")
     return tokens(text)

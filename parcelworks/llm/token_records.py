@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.llm.common import small_batches
 from parcelworks.llm.record_format import TokenRecords
-from parcelworks.llm.token_counts import MERGED_AT_MOST, PRE_TOKEN, is_beyond, is_byte_level, load_tokenizer, merged, parts
+from parcelworks.llm.token_counts import MERGED_AT_MOST, PRE_TOKEN, is_beyond, is_byte_level, load_tokenizer, merged, parts, worker_state
 
 
 class TextEncoder:
@@ -50,11 +49,6 @@ class TextEncoder:
         return b"".join(out)
 
 
-@lru_cache(maxsize=1)
-def _encoder(spec: str) -> TextEncoder:
-    return TextEncoder(spec)
-
-
 def token_ids(spark: SparkSession, text: Column, path: str, end_id: int | None = None) -> Column:
     """Ids of ``text`` by the tokenizers file ``path`` as a binary column of little-endian 32-bit numbers.
 
@@ -67,7 +61,7 @@ def token_ids(spark: SparkSession, text: Column, path: str, end_id: int | None =
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(spec.value)
+        encoder = worker_state(TextEncoder, spec.value)
         for texts in batches:
             yield pd.Series([(encoder.encode(t) if t else b"") + end for t in texts], dtype=object)
     return ids(text)

@@ -48,6 +48,14 @@ def test_links_and_components(spark):
     assert near_duplicate_vectors(table.where("vec_id = 3")).collect()[0]["n_links"] == 0
 
 
+def test_short_and_tiny_vectors(spark):
+    rows = [(i, [float(i % 3 + 1) * (-1) ** (i % 2)], 0) for i in range(40)]
+    rows += [(100, [1e-200, 2e-200], 0), (101, [2e-200, 4e-200], 0), (102, [1e200, -1e200], 0), (103, [1.0, 2.0], 0)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r["id"]: (r["n_links"], r["component_id"]) for r in near_duplicate_vectors(table).collect()}
+    assert got == {i: (19, i % 2) for i in range(40)} | {100: (2, 100), 101: (2, 100), 102: (0, 102), 103: (2, 100)}
+
+
 def test_a_link_counts_for_both_vectors(spark):
     rng = np.random.default_rng(6)
     rows = []

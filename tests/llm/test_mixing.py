@@ -30,7 +30,9 @@ def plain_budgets(leaves, budget, epochs, path=()):
     children = defaultdict(float)
     for leaf, tokens in leaves.items():
         if leaf[:depth] == path:
-            children[leaf[:depth + 1]] += tokens * epochs
+            # Nobody may take what lies under a weight of 0.
+            usable = all(WEIGHTS.get(leaf[:d + 1], 1.0) for d in range(3))
+            children[leaf[:depth + 1]] += tokens * epochs * usable
     shares = fill(budget, {c: (cap, WEIGHTS.get(c, 1.0)) for c, cap in children.items()})
     if depth == 2:
         return shares
@@ -49,6 +51,19 @@ def test_budgets(spark):
             assert abs(r["budget"] - want[r["domain"], r["lang"], r["source"]]) < 1e-6
 
 
+def test_no_budget_is_lost_on_branches_of_weight_zero(spark):
+    supply = spark.createDataFrame([("a", "x", 1000), ("a", "y", 20), ("b", "z", 1000)], "domain string, source string, tokens long")
+    got = {r["source"]: r["budget"] for r in leaf_budgets(supply, ["domain", "source"], {("a", "x"): 0.0}, 120, 1).collect()}
+    assert got == {"x": 0, "y": 20, "z": 100}
+
+
+def test_largest_budget_without_repeats(spark):
+    docs = spark.createDataFrame([(i, "a" if i < 30 else "b", 10) for i in range(100)], "id int, domain string, tokens int")
+    rows = mix_sources(docs, ["domain"], {("a",): 1.0, ("b",): 1.0}, budget_share=None, max_epochs=1)
+    assert {r["domain"]: r["count"] for r in rows.groupBy("domain").count().collect()} == {"a": 30, "b": 30}
+    assert mix_sources(docs.where("false"), ["domain"], {}, budget_share=None).count() == 0
+
+
 def test_chosen_documents(spark):
     rng = random.Random(5)
     docs = [(i, "big" if i % 3 else "small", rng.randint(0, 50)) for i in range(9000)] + [(None, None, 7), (9001, None, None), (9001, None, 4)]
