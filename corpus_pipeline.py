@@ -20,9 +20,6 @@ from parcelworks.llm.token_counts import token_count, tokenizer_file
 from parcelworks.llm.toxicity import fit_toxicity
 from parcelworks.sources.tables import read_table
 
-# Share of the remaining tokens to keep when sources are mixed; each document is read once at most.
-MIX_SHARE = 0.8
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the limit; the classifier learns from all labels."""
@@ -41,11 +38,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of each domain, language and source in proportion to the target weights."""
+    """As many documents as bring domains to their target weights without repeats.
+
+    Within a domain, languages and sources that run short leave their share to the others."""
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     counted = queries.with_domain(docs).select(
         key.alias("id"), *queries.MIX_LEVELS, token_count(spark, F.col("text"), tokenizer_file(queries.TOKENIZER)).alias("tokens"))
-    taken = mix_sources(counted, queries.MIX_LEVELS, queries.MIX_WEIGHTS, budget_share=MIX_SHARE, max_epochs=1)
+    taken = mix_sources(counted, queries.MIX_LEVELS, queries.MIX_WEIGHTS, budget_share=None, max_epochs=1)
     taken = store(taken.select("id.*").distinct(), "pipeline-mix")
     return docs.join(taken, docs["doc_id"].eqNullSafe(taken["doc_id"]) & (F.xxhash64(docs["text"]) == taken["text_hash"]), "left_semi")
 
