@@ -3,6 +3,7 @@ lower-casing and distributed running totals."""
 
 from __future__ import annotations
 
+import gc
 import math
 import uuid
 
@@ -47,6 +48,16 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_finished(spark: SparkSession) -> None:
+    """Free what finished jobs left behind.
+
+    Spark drops their shuffle files and broadcasts only after the driver has
+    collected the handles, which a driver with little to do puts off for long.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def words(text: str | None) -> list[bytes]:
     """Words between ASCII white space, with A-Z lower-cased; null has none."""
     return text.encode().translate(LOWER_BYTES).split() if text else []
