@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.llm import queries
-from parcelworks.llm.common import store
+from parcelworks.llm.common import release_finished, store
 from parcelworks.llm.decontaminate import drop_contaminated
 from parcelworks.llm.mixing import mix_sources
 from parcelworks.llm.simhash import drop_near_duplicates
@@ -23,17 +23,20 @@ from parcelworks.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the limit; the classifier learns from all labels."""
+    release_finished(spark)
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(model.score(F.col("text")) < queries.TOXIC_FROM)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    release_finished(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no passage with a benchmark item."""
+    release_finished(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -41,6 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """As many documents as bring domains to their target weights without repeats.
 
     Within a domain, languages and sources that run short leave their share to the others."""
+    release_finished(spark)
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     counted = queries.with_domain(docs).select(
         key.alias("id"), *queries.MIX_LEVELS, token_count(spark, F.col("text"), tokenizer_file(queries.TOKENIZER)).alias("tokens"))
@@ -51,6 +55,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token records of all documents left, listed as the files hold them."""
+    release_finished(spark)
     return queries.token_output(docs)
 
 
