@@ -116,3 +116,20 @@ def attach_geography(df: DataFrame, townships: DataFrame, code_col: str = "meta_
 
 def settings_origin(settings: ValuationSettings = DEFAULT) -> dt.date:
     return settings.sample_origin
+
+
+def apply_corrections(df: DataFrame, corrections: DataFrame, keys: list[str]) -> DataFrame:
+    """Put listed values in place of wrong ones.
+
+    ``corrections`` has the ``keys`` of a row, a ``field`` and its right
+    ``value`` as text, at most one for each row and field. Listed fields take
+    that value whatever they held, all others stay. Corrections for rows or
+    fields that ``df`` doesn't have change nothing. ``num_corrected`` counts
+    those of each row."""
+    types = {c: t for c, t in df.dtypes if c not in keys}
+    listed = corrections.where(F.col("field").isin(*types)).groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("_right"))
+    right = F.col("_right")
+    fixed = {c: F.when(F.map_contains_key(right, F.lit(c)), right[c].cast(t)).otherwise(F.col(c)) for c, t in types.items()}
+    return df.join(listed, keys, "left").select(*keys, *[v.alias(c) for c, v in fixed.items()],
+                                                F.coalesce(F.cardinality("_right"), F.lit(0)).cast("long").alias("num_corrected"))

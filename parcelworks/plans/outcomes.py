@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelworks.config import DEFAULT, ValuationSettings
 from parcelworks.functions.joins import join_null_safe
 from parcelworks.functions.ranking import group_quantiles, with_group_rank
-from parcelworks.operators.extract import cards_of_year, extract_sales, first_card
+from parcelworks.operators.extract import cards_of_year, extract_sales, first_card, sum_all_or_null
 from parcelworks.plans.common_sql import CARDS_2024, CARDS_2025, EXTRACTED_SALES
-from parcelworks.plans.sales import LABEL_SOLD_SQL, sold_labels
+from parcelworks.plans.sales import LABEL_SOLD_SQL, latest_sale, sold_labels
+from parcelworks.session import materialize
 from parcelworks.sources.tables import Tables
 
 
@@ -277,3 +279,63 @@ def balance_logit(spark: SparkSession, tables_dir: str, settings: ValuationSetti
         p = math.erfc(abs(z) / math.sqrt(2)) if z is not None else None
         rows.append((term, b, s, z, p))
     return spark.createDataFrame(rows, "term string, estimate double, std_error double, statistic double, p_value double")
+
+
+# -- Balance of categories, and extreme homes -----------------------------------
+
+BALANCE_CATEGORIES = ["char_air", "char_attic_fnsh", "char_bsmt", "char_bsmt_fin", "char_ext_wall", "char_gar1_size", "char_heat", "char_porch",
+                      "char_type_resd"]
+
+
+def category_distance(sold: np.ndarray, unsold: np.ndarray) -> float | None:
+    """Standardized difference of two groups by their counts in each level.
+
+    The distance of the level shares in units of their covariance, which no
+    order of the levels and no swap of the groups changes. None if a group is
+    empty or the groups have no level in common."""
+    seen = (sold > 0) | (unsold > 0)
+    if not sold.sum() or not unsold.sum() or not ((sold > 0) & (unsold > 0)).any():
+        return None
+    # One level follows from the others.
+    p, q = (counts[seen][1:] / counts.sum() for counts in (sold, unsold))
+    spread = (np.diag(p) - np.outer(p, p) + np.diag(q) - np.outer(q, q)) / 2
+    return float(np.sqrt(max((p - q) @ np.linalg.solve(spread, p - q), 0.0))) if len(p) else 0.0
+
+
+def categorical_balance(spark: SparkSession, tables_dir: str, settings: ValuationSettings = DEFAULT) -> DataFrame:
+    """Whether sold homes differ from unsold ones in their categories: one distance per characteristic."""
+    x = _labelled(Tables(spark, tables_dir), settings, BALANCE_CATEGORIES)
+    levels = x.select("sold", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.coalesce(c, F.lit("")).alias("level")) for c in BALANCE_CATEGORIES])))
+    # A row for each code of a characteristic.
+    counts = levels.groupBy("feature", "level").agg(F.count_if("sold").alias("sold"), F.count_if(~F.col("sold")).alias("unsold")).toPandas()
+    rows = []
+    for feature in BALANCE_CATEGORIES:
+        of = counts[counts["feature"] == feature]
+        rows.append((feature, len(of), category_distance(of["sold"].to_numpy(), of["unsold"].to_numpy())))
+    return spark.createDataFrame(rows, "feature string, num_level long, smd double")
+
+
+def extremes(df: DataFrame, groups: list[str], value: str, k: int) -> DataFrame:
+    """The ``k`` highest and lowest values of each group, with all that tie with the last, by ``side`` and ``rank``.
+
+    The rank limits every task's rows before they are shuffled, so a large group costs no more than a small one."""
+    sides = [df.where(F.col(value).isNotNull()).withColumns({"side": F.lit(side), "rank": F.rank().over(Window.partitionBy(*groups).orderBy(order))})
+             .where(F.col("rank") <= k) for side, order in (("high", F.desc(value)), ("low", F.asc(value)))]
+    return sides[0].union(sides[1])
+
+
+def extreme_homes(spark: SparkSession, tables_dir: str, k: int = 10, settings: ValuationSettings = DEFAULT) -> DataFrame:
+    """Each township's most extreme homes in size, value, price and their ratios."""
+    t = Tables(spark, tables_dir)
+    cards = cards_of_year(t.parcel_cards, settings.data_year_str, ["meta_township_code", "char_bldg_sf", "meta_certified_tot"])
+    pins = cards.groupBy("meta_pin").agg(
+        F.min_by("meta_township_code", "meta_card_num").alias("meta_township_code"), sum_all_or_null("char_bldg_sf").alias("bldg_sf"),
+        (sum_all_or_null("meta_certified_tot") * 10).alias("market_value"))
+    last = latest_sale(spark, tables_dir, settings).groupBy("meta_pin").agg(F.max_by("sale_price", "doc_no").alias("sale_price"))
+    homes = pins.join(last, "meta_pin", "left").withColumns({
+        "price_per_sf": F.try_divide("sale_price", "bldg_sf"), "ratio": F.try_divide("market_value", "sale_price")})
+    long = materialize(homes.unpivot(["meta_township_code", "meta_pin"], ["bldg_sf", "market_value", "sale_price", "price_per_sf", "ratio"],
+                                     "measure", "value"))
+    return extremes(long, ["meta_township_code", "measure"], "value", k).select(
+        "meta_township_code", "measure", "side", "rank", "meta_pin", "value")
