@@ -9,7 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from parcelworks.llm.class_lm import OWN_FROM, fit_class_model, score_texts
+from parcelworks.llm.class_lm import CORE_FROM, ending, fit_class_model, score_texts
 from parcelworks.llm.toxicity import fit_toxicity
 from tests.llm.conftest import prose
 
@@ -64,16 +64,42 @@ def test_language_model(spark, odd_documents, no_documents):
     assert len(odd) == odd_documents.count() and all(r["n_known"] == 0 and r["score"] <= 0 for r in odd)
 
 
-def test_every_repeated_word_is_clustered_by_itself(spark):
+def test_rare_words_get_classes_by_their_neighbours(spark):
     rng = random.Random(8)
-    # Made-up words that all end alike.
-    texts = [" ".join(f"{rng.choice('pq')}{rng.randrange(3000)}ending" for _ in range(100)) for _ in range(1500)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
-    model, few = fit_class_model(docs, classes=8), fit_class_model(docs, classes=8, words_held=500)
-    counts = Counter(w.encode() for t in texts for w in t.split(" "))
-    repeated = [w for w, n in counts.items() if n >= OWN_FROM]
-    assert len(repeated) > 5000 and len({model.lexicon.unit_of[model.lexicon.held[w]] for w in repeated}) == len(repeated)
-    # Words that tasks don't hold get the same classes by joins.
-    assert len(few.lexicon.held) <= 500 and (few.classes == model.classes).all()
-    scores = [{r["doc_id"]: r for r in score_texts(docs, m).collect()} for m in (model, few)]
-    assert all(abs(scores[0][i][c] - scores[1][i][c]) < 1e-6 for i in scores[0] for c in ("n_known", "base_score", "score"))
+    # Made-up words that all end alike, from two languages that never meet in a text.
+    texts = []
+    for i in range(1500):
+        language = "pq"[i % 2]
+        texts.append(" ".join(f"{language}{int(3000 * rng.random() ** 3)}ending" for _ in range(60)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(4)
+    training = docs.where("doc_id < 1400")
+    model, few = fit_class_model(training, classes=8), fit_class_model(training, classes=8, words_held=50)
+    assert len(few.words.lexicon.held) < len(model.words.lexicon.held)
+
+    counts = Counter(w for t in texts[:1400] for w in t.split(" "))
+    scored = []
+    for m in (model, few):
+        of_word = {w.decode(): int(c) for w, c in zip(m.words.lexicon.held, m.words.of_held)}
+        of_word |= {bytes(r["word"]).decode(): r["class"] for r in m.words.others.collect()}
+        assert of_word.keys() == counts.keys()
+        rare = [w for w, n in counts.items() if n < CORE_FROM]
+        languages = {c: Counter(w[0] for w in counts if of_word[w] == c).most_common(1)[0][0] for c in set(of_word.values())}
+        assert len(rare) > 500 and sum(languages[of_word[w]] == w[0] for w in rare) > 0.98 * len(rare)
+
+        # The scores again, counted in plain Python from the words' classes.
+        path = lambda t: [0, *(of_word.get(w, m.words.of_ending[ending(w.encode())]) for w in t.split(" ")), 0]
+        follows = Counter(pair for t in texts[:1400] for pair in zip(path(t), path(t)[1:]))
+        begun, size, types = Counter(), Counter(), Counter(of_word.values())
+        for (a, _), n in follows.items():
+            begun[a] += n
+        for w, n in counts.items():
+            size[of_word[w]] += n
+        rows = {r["doc_id"]: r for r in score_texts(docs, m).collect()}
+        for i in range(0, 1500, 7):
+            p = path(texts[i])
+            plain = sum(math.log10((follows[a, b] + 0.5) / (begun[a] + 0.5 * 8)) for a, b in zip(p, p[1:]))
+            plain += sum(math.log10((counts[w] + 0.5) / (size[c] + 0.5 * (types[c] + 1))) for w, c in zip(texts[i].split(" "), p[1:]))
+            assert abs(rows[i]["score"] - plain) < 1e-6
+        scored.append(rows)
+    # Words that tasks don't hold get the same counts and classes by joins.
+    assert all(abs(scored[0][i][c] - scored[1][i][c]) < 1e-6 for i in scored[0] for c in ("n_known", "base_score", "score"))
