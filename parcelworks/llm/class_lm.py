@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.llm.common import store, words
+from parcelworks.llm.common import small_batches, store, words
 
 CLASSES = 64
 # Clustering ends when two rounds, in which each word may move once, bring less than this in nats a token.
@@ -41,7 +41,7 @@ ENDINGS = 1024
 ENDING_BYTES = 3
 # Words that every task holds; the counts and classes of the others are joined.
 WORDS_HELD = 250_000
-WORDS_AT_ONCE = 2_000_000
+WORDS_AT_ONCE = 500_000
 UNITS_AT_ONCE = 256
 KEYS_AT_ONCE = 4096
 SMOOTHING = 0.5
@@ -380,6 +380,7 @@ def fit_class_model(texts: DataFrame, classes: int = CLASSES, words_held: int =
 
     ``words_held`` bounds the memory of a task and changes no result.
     """
+    small_batches(texts.sparkSession)
     texts = texts.select("text")
     counts = store(texts.mapInPandas(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "lm-words")
     ends = texts.count()
@@ -410,6 +411,7 @@ def class_paths(docs: DataFrame, found: WordClasses) -> DataFrame:
     ``_path`` has a class for each word; those at ``_at`` are to be replaced
     by ``_class``. ``_words`` sums the logarithms of the words' smoothed counts.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((found.lexicon, found.of_held, found.of_ending))
     kept = [c for c in docs.columns if c != "text"]
 
