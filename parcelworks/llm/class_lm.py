@@ -332,12 +332,16 @@ class WordClasses:
 
     ``of_held`` has those of the lexicon's words by rank and ``of_ending``
     those of words that training texts don't have. ``others`` has the word,
-    count and class of all the rest.
+    count and class of all the rest. The numbers are those of the training
+    texts, their tokens with the ends, and distinct tokens.
     """
     lexicon: Lexicon
     of_held: np.ndarray
     of_ending: np.ndarray
     others: DataFrame
+    texts: int
+    tokens: int
+    types: int
 
 
 @dataclass
@@ -350,13 +354,16 @@ class ClassModel:
     words: WordClasses
     steps: np.ndarray
     bases: np.ndarray
-    texts: int
-    tokens: int
-    types: int
 
 
-def classify_words(texts: DataFrame, counts: DataFrame, tokens: int, classes: int, words_held: int) -> WordClasses:
+def classify_words(texts: DataFrame, classes: int, words_held: int) -> WordClasses:
     """Cluster the core, then place every other word by the classes around it."""
+    small_batches(texts.sparkSession)
+    texts = texts.select("text")
+    counts = store(texts.mapInPandas(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "lm-words")
+    ends = texts.count()
+    types, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    tokens = total + ends
     lexicon, others = build_lexicon(counts, max(CORE_FROM, tokens / CORE_TOKENS), words_held)
     shared = texts.sparkSession.sparkContext.broadcast(lexicon)
     pairs = store(texts.mapInPandas(pair_counts(shared), "before int, after int, n long").groupBy("before", "after").agg(F.sum("n").alias("n")), "lm-pairs")
@@ -372,7 +379,7 @@ def classify_words(texts: DataFrame, counts: DataFrame, tokens: int, classes: in
             yield batch.assign(key=[word_key(bytes(w)) for w in batch["word"]])
 
     others = others.mapInPandas(keyed, "word binary, n long, key long").join(placed, "key").select("word", "n", "class")
-    return WordClasses(lexicon, of_held, of_unit[1 + lexicon.core:], store(others, "lm-others"))
+    return WordClasses(lexicon, of_held, of_unit[1 + lexicon.core:], store(others, "lm-others"), ends, tokens, types + (ends > 0))
 
 
 def fit_class_model(texts: DataFrame, classes: int = CLASSES, words_held: int = WORDS_HELD) -> ClassModel:
@@ -380,12 +387,12 @@ def fit_class_model(texts: DataFrame, classes: int = CLASSES, words_held: int =
 
     ``words_held`` bounds the memory of a task and changes no result.
     """
-    small_batches(texts.sparkSession)
-    texts = texts.select("text")
-    counts = store(texts.mapInPandas(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "lm-words")
-    ends = texts.count()
-    types, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    found = classify_words(texts, counts, total + ends, classes, words_held)
+    found = classify_words(texts, classes, words_held)
+    return fit_steps(class_paths(texts.select("text"), found), found, classes)
+
+
+def fit_steps(paths: DataFrame, found: WordClasses, classes: int) -> ClassModel:
+    """Count how the classes of the training texts follow each other."""
     kind = found.of_held.dtype
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -395,14 +402,14 @@ def fit_class_model(texts: DataFrame, classes: int = CLASSES, words_held: int =
                 total += np.bincount(path[:-1] * classes + path[1:], minlength=classes * classes)
         yield filled(total)
 
-    follows = added_up(class_paths(texts, found).select("_path", "_at", "_class").mapInArrow(partial, "pair int, n long"), classes)
+    follows = added_up(paths.select("_path", "_at", "_class").mapInArrow(partial, "pair int, n long"), classes)
     sizes = np.column_stack((np.bincount(found.of_held, minlength=classes), np.bincount(found.of_held, found.lexicon.counts, classes))).astype(np.float64)
     for of_class, *more in found.others.groupBy("class").agg(F.count(F.lit(1)), F.sum("n")).collect():
         sizes[of_class] += more
     steps = np.log10((follows + SMOOTHING) / (follows + SMOOTHING).sum(1, keepdims=True))
     # Each class keeps a share for the words of that class that training texts don't have.
     bases = np.log10(sizes[:, 1] + SMOOTHING * (sizes[:, 0] + 1))
-    return ClassModel(found, steps, bases, ends, total + ends, types + (ends > 0))
+    return ClassModel(found, steps, bases)
 
 
 def class_paths(docs: DataFrame, found: WordClasses) -> DataFrame:
@@ -462,19 +469,39 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     frequencies, and ``score``. They replace columns of the same names; other
     columns stay, the text goes.
     """
-    kept = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "base_score", "score")]
-    kind, steps, bases = model.words.of_held.dtype, model.steps, model.bases
+    return score_paths(class_paths(without_scores(docs), model.words), model)
+
+
+def fit_and_score(docs: DataFrame, training: str, classes: int = CLASSES, words_held: int = WORDS_HELD) -> tuple[DataFrame, ClassModel]:
+    """Fit the model on the rows where the column ``training`` is true, and score all rows as ``score_texts`` does.
+
+    Every text's words are looked up once for both.
+    """
+    found = classify_words(docs.where(training), classes, words_held)
+    paths = store(class_paths(without_scores(docs), found), "lm-classes")
+    model = fit_steps(paths.where(training), found, classes)
+    return score_paths(paths, model), model
+
+
+def without_scores(docs: DataFrame) -> DataFrame:
+    return docs.drop("n_tokens", "n_known", "base_score", "score")
+
+
+def score_paths(paths: DataFrame, model: ClassModel) -> DataFrame:
+    """The scores of texts whose words have been looked up by ``class_paths``."""
+    found, steps, bases = model.words, model.steps, model.bases
+    kept = [c for c in paths.columns if c not in ("_size", "_known", "_words", "_path", "_at", "_class")]
+    kind = found.of_held.dtype
 
     def followed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sums = [steps[path[:-1], path[1:]].sum() - bases[path[1:-1]].sum() for path in token_classes(batch, kind)]
             yield batch.drop(columns=["_path", "_at", "_class"]).assign(_classes=sums)
 
-    paths = class_paths(docs.select(*kept, "text"), model.words)
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name in kept)
+    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in paths.schema if f.name in kept)
     n_tokens = F.col("_size") + 1
-    share = float(np.log10(model.tokens + SMOOTHING * (model.types + 1)))
+    share = float(np.log10(found.tokens + SMOOTHING * (found.types + 1)))
     return paths.mapInPandas(followed, f"{fields}_size long, _known long, _words double, _classes double").select(
-        *kept, n_tokens.alias("n_tokens"), (F.col("_known") + int(model.texts > 0)).alias("n_known"),
-        (F.col("_words") + float(np.log10(model.texts + SMOOTHING)) - n_tokens * share).alias("base_score"),
+        *kept, n_tokens.alias("n_tokens"), (F.col("_known") + int(found.texts > 0)).alias("n_known"),
+        (F.col("_words") + float(np.log10(found.texts + SMOOTHING)) - n_tokens * share).alias("base_score"),
         (F.col("_words") + F.col("_classes")).alias("score"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.llm import mixing
-from parcelworks.llm.class_lm import fit_class_model, score_texts
+from parcelworks.llm.class_lm import fit_and_score
 from parcelworks.llm.common import remainder, shared_path
 from parcelworks.llm.decontaminate import benchmark_hits, text_words
 from parcelworks.llm.embeddings import near_duplicate_vectors
@@ -117,8 +117,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log-probability of every document under a class-based model that never saw the held-out fifth."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", (remainder(F.col("doc_id"), 5) == 1).alias("held_out"), "text")
-    model = fit_class_model(docs.where("NOT held_out"))
-    return score_texts(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    scores, model = fit_and_score(docs.withColumn("training", ~F.col("held_out")), "training")
+    return scores.drop("training").withColumn("train_tokens", F.lit(model.words.tokens).cast("long"))
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from parcelworks.llm.class_lm import CORE_FROM, ending, fit_class_model, score_texts
+from parcelworks.llm.class_lm import CORE_FROM, ending, fit_and_score, fit_class_model, score_texts
 from parcelworks.llm.toxicity import fit_toxicity
 from tests.llm.conftest import prose
 
@@ -52,7 +52,7 @@ def test_language_model(spark, odd_documents, no_documents):
     tokens = lambda t: re.findall("[^ \t-\r]+", (t or "").lower()) + [None]
     counts = Counter(w for t in texts[:500] for w in tokens(t))
     share = math.log10(sum(counts.values()) + 0.5 * (len(counts) + 1))
-    assert len(rows) == len(texts) and model.tokens == sum(counts.values())
+    assert len(rows) == len(texts) and model.words.tokens == sum(counts.values())
     for i, t in enumerate(texts):
         assert rows[i]["n_tokens"] == len(tokens(t)) and rows[i]["n_known"] == sum(w in counts for w in tokens(t))
         assert abs(rows[i]["base_score"] - sum(math.log10(counts[w] + 0.5) - share for w in tokens(t))) < 1e-6
@@ -101,5 +101,8 @@ def test_rare_words_get_classes_by_their_neighbours(spark):
             plain += sum(math.log10((counts[w] + 0.5) / (size[c] + 0.5 * (types[c] + 1))) for w, c in zip(texts[i].split(" "), p[1:]))
             assert abs(rows[i]["score"] - plain) < 1e-6
         scored.append(rows)
+    once = fit_and_score(docs.withColumn("training", F.col("doc_id") < 1400), "training", classes=8)[0]
+    scored.append({r["doc_id"]: r for r in once.collect()})
+    assert all(abs(scored[0][i]["score"] - scored[2][i]["score"]) < 1e-6 for i in scored[0])
     # Words that tasks don't hold get the same counts and classes by joins.
     assert all(abs(scored[0][i][c] - scored[1][i][c]) < 1e-6 for i in scored[0] for c in ("n_known", "base_score", "score"))
