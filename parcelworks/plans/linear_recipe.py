@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder
+from pyspark.ml.feature import SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,8 +69,7 @@ def fit_recipe(train: DataFrame, price: str = "meta_sale_price") -> PipelineMode
     index = [f"{c}_index" for c in PRICED]
     df = add(StringIndexer(inputCols=PRICED, outputCols=index, handleInvalid="keep", stringOrderType="alphabetAsc").fit(df))
     # Levels that no training sale has get the mean over all.
-    df = add(TargetEncoder(inputCols=index, outputCols=[f"{c}_mean" for c in PRICED], labelCol=M.LABEL, targetType="continuous",
-                           handleInvalid="keep").fit(df.where(F.col(M.LABEL).isNotNull())))
+    df = add(M.LevelMeans(index, [f"{c}_mean" for c in PRICED], M.LABEL).fit(df))
 
     levels = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in INDICATED]).first()
     indicators = {f"{c}_{v}": f"CAST(`{c}` = {text(v)} AS DOUBLE)" for c in INDICATED for v in levels[c]}
