@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from parcelworks.operators import models as M
+from parcelworks.plans import modeling
+from tests.test_model_inputs import CARD, SALE, tables
 
 
 def test_least_squares_with_more_levels_than_normal_equations_hold(spark):
@@ -18,3 +22,14 @@ def test_least_squares_with_more_levels_than_normal_equations_hold(spark):
     dx, dy = out["x"] - means["x"], out[M.LABEL] - means[M.LABEL]
     expected = means[M.LABEL] + dx * (dx * dy).sum() / (dx * dx).sum()
     assert np.abs(out["prediction"] - expected).max() < 1e-2
+
+
+def test_place_known_only_from_a_sale_without_price(spark, scratch_dir):
+    pins = [f"{i:02d}" for i in range(40)]
+    # The first sale has no price; only it and the newest, which is a test sale, are in tract "c".
+    tract = {p: "c" if p in ("00", "39") else "ab"[int(p) % 2] for p in pins}
+    tables(spark, scratch_dir, [CARD | {"meta_pin": p, "meta_year": "2025", "loc_census_tract_geoid": tract[p]} for p in pins], [
+        SALE | {"doc_no": f"{i:012d}", "meta_pin": p, "sale_date": dt.date(2025, 1, 1) + dt.timedelta(i),
+                "sale_price": 100000.0 + 1000 * i if i else None} for i, p in enumerate(pins)])
+    found = {r["meta_pin"]: r["estimate"] for r in modeling.linear_estimates(spark, scratch_dir).collect()}
+    assert sorted(found) == pins and min(found.values()) > 0
