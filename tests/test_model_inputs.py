@@ -63,3 +63,11 @@ def test_republished_run_loses_partitions_it_no_longer_has(spark, scratch_dir):
     write_run(rows.where("town = '10'"), scratch_dir, "2025", "r1", "town")
     left = spark.read.parquet(scratch_dir).select("run_id", "v").collect()
     assert sorted(map(tuple, left)) == [("r1", 1), ("r2", 1), ("r2", 2)]
+
+
+def test_fit_tasks_share_rows_evenly(spark, monkeypatch):
+    monkeypatch.setattr(modeling, "ROWS_PER_FIT_TASK", 500)
+    lopsided = spark.range(10, numPartitions=3).union(spark.range(10, 2000, numPartitions=1))
+    parts = modeling._in_fit_tasks(lopsided, 2000)
+    sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and len(sizes) == 5 and max(sizes) < 500
