@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from parcelworks.operators import models as M
 from parcelworks.operators.linking import expand_exemptions
 from parcelworks.plans import modeling
-from parcelworks.plans.ingest import build_assessment_universe
+from parcelworks.plans.ingest import build_assessment_universe, build_training_sales
 from parcelworks.sources.sinks import write_run
 from parcelworks.sources.tables import EXEMPTIONS, PARCEL_CARDS, SALE_RECORDS, Tables
 
@@ -71,3 +71,10 @@ def test_fit_tasks_share_rows_evenly(spark, monkeypatch):
     parts = modeling._in_fit_tasks(lopsided, 2000)
     sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2000 and len(sizes) == 5 and max(sizes) < 500
+
+
+def test_cards_without_a_sale_go_before_copies_are_looked_for(spark):
+    cards = [CARD | {"meta_pin": pin, "meta_year": year} for pin in "ab" for year in ("2024", "2025")]
+    found = build_training_sales(frame(spark, [SALE], SALE_RECORDS), frame(spark, cards + cards, PARCEL_CARDS))
+    assert [(r["meta_pin"], r["meta_year"]) for r in found.collect()] == [("a", "2025")]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
