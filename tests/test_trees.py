@@ -147,6 +147,18 @@ def test_most_alike_sales_match_brute_force_and_skip_blocks():
     assert most_alike(targets[:1], sales, np.full((1, 30), 1 / 30), 5, 16, order)[1] < 400 / 16 / 2
 
 
+def test_exact_scores_are_summed_for_few_sales(monkeypatch):
+    rng = np.random.default_rng(5)
+    sales, targets = (rng.integers(0, 8, (n, 30)).astype(np.uint8) for n in (1000, 200))
+    summed, scores = [], TR.SaleBlock.scores
+    monkeypatch.setattr(TR.SaleBlock, "scores", lambda block, near, at: summed.append(len(at)) or scores(block, near, at))
+    for weights in (np.full((1, 30), 1 / 30), rng.dirichlet(np.ones(30), 1000)):
+        summed.clear()
+        got, _ = most_alike(targets, sales, weights, 5, 250)
+        assert same(got, brute_force(targets.tolist(), sales.tolist(), weights.tolist(), 5))
+        assert sum(summed) < 1000 * 200 / 10
+
+
 def test_error_reduction_weights_example():
     w = TR.error_reduction_weights(np.array([10.0, 5.0]), 6.0, np.array([[8.0, 3.0, 2.0], [5.0, 0.0, 0.0]]))
     assert np.allclose(w[0], [2 / 3, 1 / 3, 0.0])
