@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from parcelworks.operators import models as M
@@ -33,3 +34,15 @@ def test_place_known_only_from_a_sale_without_price(spark, scratch_dir):
                 "sale_price": 100000.0 + 1000 * i if i else None} for i, p in enumerate(pins)])
     found = {r["meta_pin"]: r["estimate"] for r in modeling.linear_estimates(spark, scratch_dir).collect()}
     assert sorted(found) == pins and min(found.values()) > 0
+
+
+def test_steps_of_the_fit_carry_no_levels(spark, scratch_dir, monkeypatch):
+    pins = [f"{i:02d}" for i in range(40)]
+    tables(spark, scratch_dir, [CARD | {"meta_pin": p, "meta_year": "2025", "loc_census_tract_geoid": f"tract {int(p) % 3}"} for p in pins], [
+        SALE | {"doc_no": f"{i:012d}", "meta_pin": p, "sale_date": dt.date(2025, 1, 1) + dt.timedelta(i), "sale_price": 100000.0 + 1000 * i}
+        for i, p in enumerate(pins)])
+    fit, fitted_on = LinearRegression.fit, []
+    monkeypatch.setattr(LinearRegression, "fit", lambda self, rows: fitted_on.append(rows) or fit(self, rows))
+    assert modeling.linear_estimates(spark, scratch_dir).count() == 40
+    plan = fitted_on[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert len(fitted_on) == 1 and "tract" not in fitted_on[0].schema.json() and "UDF" not in plan
