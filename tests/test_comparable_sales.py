@@ -93,6 +93,17 @@ def test_weightings_compared(spark, small_model):
         assert 0 < r["mean_score"] <= 1 and 0 <= r["pct_same"] <= 100 and r["median_abs_gap"] > 0
 
 
+def test_weightings_share_the_leaves_of_sales_and_cards(spark, small_model, monkeypatch):
+    calls = Counter()
+    for name in ("ranked_sales", "stored_leaves"):
+        def counted(*args, name=name, f=getattr(explain, name, None), **options):
+            calls[name] += 1
+            return f(*args, **options)
+        monkeypatch.setattr(explain, name, counted)
+    explain.compare_comp_weightings(spark, small_model[0])
+    assert calls == {"ranked_sales": 1, "stored_leaves": 1}
+
+
 def test_wide_table_has_every_card_with_its_own_or_its_primary_cards_comps(spark, small_model):
     tables = small_model[0]
     rows = {(r["meta_pin"], r["meta_card_num"]): tuple(r)[2:] for r in explain.comparable_sales_wide(spark, tables).collect()}
